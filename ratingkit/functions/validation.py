@@ -21,19 +21,20 @@ def trimmed(field: Column) -> Column:
     return F.regexp_replace(field, r"^\s+|\s+$", "")
 
 
-def as_long(field: Column) -> Column:
-    """The trimmed field as a long, or null when it is not an integer."""
-    t = trimmed(field)
+def as_long(field: Column, trim: bool = True) -> Column:
+    """The (trimmed) field as a long, or null when it is not an integer."""
+    t = trimmed(field) if trim else field
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
-def as_star_rating(field: Column) -> Column:
+def as_star_rating(field: Column, trim: bool = True) -> Column:
     """The trimmed field as a star rating, or null when it is not one.
 
     A valid rating is a decimal number that is a multiple of 0.5 from 0.5
     to 5, so ``4.0`` and ``4`` are the same rating.
     """
-    t = trimmed(field)
+    t = trimmed(field) if trim else field
     value = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    ok = (value >= RATING_MIN) & (value <= RATING_MAX) & ((value * 2) == F.floor(value * 2))
+    doubled = value * 2
+    ok = (value >= RATING_MIN) & (value <= RATING_MAX) & (doubled == F.floor(doubled))
     return F.when(ok, value)
