@@ -196,3 +196,19 @@ def movie_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
                       F.coalesce(F.col("n"), F.lit(0)).alias("n"),
                       "mean_rating",
                       (F.col("mean_rating") - mu).alias("b_i"))
+
+
+def user_profile(ratings: DataFrame) -> DataFrame:
+    """Per user: rating rows with a rating and movie, their mean, and the user offset.
+
+    The offset is the user's mean of ``rating - mu - b_i`` over training rows
+    (a movie id and a rating), as in the item + user effect model; users
+    with no such row have ``n = 0`` and null mean and offset.
+    """
+    from ..models.bias import fit_bias
+    train = ratings.filter(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+    effects = fit_bias(train)
+    stats = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
+    users = ratings.select("user_id").distinct()
+    return (users.join(stats, "user_id", "left").join(effects.users.select("user_id", "b_u"), "user_id", "left")
+            .select("user_id", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean_rating", "b_u"))

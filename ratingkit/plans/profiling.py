@@ -237,3 +237,20 @@ SELECT m.movie_id, m.title, m.genres, coalesce(s.n, 0)::BIGINT AS n, s.mean_rati
        s.mean_rating - (SELECT mu FROM mu) AS b_i
 FROM movies m LEFT JOIN s ON m.movie_id = s.movie_id
 """
+
+
+def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rating count, mean rating and fitted user offset."""
+    return profile.user_profile(RatingTables(spark, data_dir).ratings())
+
+
+USER_PROFILE_SQL = """
+WITH t AS (SELECT * FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL),
+mu AS (SELECT avg(rating) AS mu FROM t),
+bi AS (SELECT movie_id, avg(rating - (SELECT mu FROM mu)) AS b_i FROM t GROUP BY movie_id),
+s AS (SELECT t.user_id, count(*) AS n, avg(t.rating) AS mean_rating,
+             avg(t.rating - (SELECT mu FROM mu) - bi.b_i) AS b_u
+      FROM t JOIN bi ON t.movie_id = bi.movie_id GROUP BY t.user_id)
+SELECT u.user_id, coalesce(s.n, 0)::BIGINT AS n, s.mean_rating, s.b_u
+FROM (SELECT DISTINCT user_id FROM ratings) u LEFT JOIN s ON s.user_id IS NOT DISTINCT FROM u.user_id
+"""

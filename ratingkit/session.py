@@ -61,6 +61,11 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Version of the layout of checkpoints and tables that jobs keep. Raise it
+# when a stateful job changes in a way its old checkpoints cannot follow.
+STATE_VERSION = "v1"
+
+
 def job_dir(spark: SparkSession, kind: str, source: str) -> str:
     """A folder under the work folder, named by job kind and by the source read.
 
@@ -68,7 +73,7 @@ def job_dir(spark: SparkSession, kind: str, source: str) -> str:
     stopped stream resumes and a finished ingest can be reused.
     """
     tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/ratingkit/{kind}/{tag}"
+    return f"{work_dir(spark)}/ratingkit/{STATE_VERSION}/{kind}/{tag}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
