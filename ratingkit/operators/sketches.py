@@ -26,7 +26,11 @@ def approx_distinct(df: DataFrame, cols: list[str], lg_k: int = DISTINCT_LG_K) -
     Each task builds a fixed-size sketch per column and the sketches are
     merged, so no set of values is ever gathered in one place.
     """
-    return df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double").alias(c) for c in cols])
+    sketchable = {"int", "bigint", "string", "binary"}
+    types = dict(df.dtypes)
+    values = [F.col(c) if types[c] in sketchable else F.col(c).cast("string") for c in cols]
+    return df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).cast("double").alias(c)
+                    for v, c in zip(values, cols)])
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float],

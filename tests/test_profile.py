@@ -17,9 +17,10 @@ def _frames(spark):
 
 def test_null_audit_lists_each_missing_column(spark):
     ratings, movies = _frames(spark)
-    got = sorted((r["column"], r["movie_id"]) for r in profile.null_audit(ratings, movies).collect())
-    want = sorted([("rated_at", m) for m in [1, 1, 2, None, 9, 3]] +
-                  [("movie_id", None), ("title", None), ("genres", None), ("rating", 9), ("title", 9),
+    got = sorted((r["column"], -1 if r["movie_id"] is None else r["movie_id"])
+                 for r in profile.null_audit(ratings, movies).collect())
+    want = sorted([("rated_at", m) for m in [1, 1, 2, -1, 9, 3]] +
+                  [("movie_id", -1), ("title", -1), ("genres", -1), ("rating", 9), ("title", 9),
                    ("genres", 9), ("title", 3)])
     assert got == want
 

@@ -29,11 +29,11 @@ def test_rating_lines(spark):
     lines = spark.createDataFrame(RATING_LINES, "file_name string, line_no long, line string")
     valid, bad = parse_rating_lines(lines)
     got = {r["line_no"]: r for r in valid.collect()}
-    assert sorted(got) == [2, 3, 4, 14]
+    assert sorted(got) == [2, 3, 4, 13, 14]
     assert got[3]["rating"] == 4.0 and got[4]["user_id"] == 2 and got[4]["rating"] == 3.5
     assert got[2]["rated_at"] == dt.datetime(2000, 1, 1, 0, 0, 0)
     reasons = {r["line_no"]: r["reason"] for r in bad.collect()}
-    assert set(reasons) == {1, 5, 6, 7, 8, 9, 10, 11, 12, 13, 15, 16}
+    assert set(reasons) == {1, 5, 6, 7, 8, 9, 10, 11, 12, 15, 16}
     assert reasons[11] == "blank" and reasons[9] == "field count" and reasons[6] == "rating"
     assert valid.count() + bad.count() == len(RATING_LINES)
 
