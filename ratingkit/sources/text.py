@@ -26,6 +26,47 @@ def _field(parts: Column, i: int) -> Column:
     return F.try_element_at(parts, F.lit(i))
 
 
+# A star rating written as a decimal whose value is a multiple of 0.5 from
+# 0.5 to 5: "4", "4.0", "4.50", "0.5" and ".5" qualify; "0", "5.5", "7",
+# "-1" and "4,5" do not.
+STAR_RATING_PATTERN = r"\+?(?:0*[1-4](?:\.(?:0*|50*))?|0*5(?:\.0*)?|0*\.50*)"
+# A valid rating line: four '::'-separated fields, each trimmed of white
+# space: integer user id, integer movie id, star rating, integer epoch seconds.
+RATING_LINE_PATTERN = (r"^\s*([+-]?[0-9]+)\s*::\s*([+-]?[0-9]+)\s*::"
+                       r"\s*(" + STAR_RATING_PATTERN + r")\s*::\s*([+-]?[0-9]+)\s*$")
+
+
+def _rating_line_fields(lines: DataFrame) -> DataFrame:
+    """Lines with the four captured fields typed (null where a field does not parse)."""
+    text = lines.select("file_name", "line_no", "line", strip_one_cr(F.col("line")).alias("_s"))
+    group = lambda i: F.regexp_extract(F.col("_s"), RATING_LINE_PATTERN, i)
+    return text.select(
+        "file_name", "line_no", "line", "_s",
+        F.col("_s").rlike(RATING_LINE_PATTERN).alias("_shape"),
+        group(1).try_cast("bigint").alias("user_id"),
+        group(2).try_cast("bigint").alias("movie_id"),
+        group(3).try_cast("double").alias("rating"),
+        group(4).try_cast("bigint").alias("_epoch"))
+
+
+def _is_valid_rating_line() -> Column:
+    epoch = F.col("_epoch")
+    return (F.col("_shape") & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+            & (epoch >= EPOCH_MIN) & (epoch <= EPOCH_MAX))
+
+
+def _rating_line_reason(parsed: DataFrame) -> Column:
+    """Why a line is bad; computed only for the few lines that are."""
+    parts = F.split(F.col("_s"), FIELD_SEPARATOR, -1)
+    fields = [trimmed(_field(parts, i)) for i in range(1, 5)]
+    return (F.when(trimmed(F.col("_s")) == "", "blank")
+            .when(F.size(parts) != 4, "field count")
+            .when(as_long(fields[0], trim=False).isNull(), "user_id")
+            .when(as_long(fields[1], trim=False).isNull(), "movie_id")
+            .when(as_star_rating(fields[2], trim=False).isNull(), "rating")
+            .otherwise("rated_at"))
+
+
 def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed ratings and quarantined lines from ``user::movie::rating::epoch`` text.
 
@@ -34,32 +75,17 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     star rating (a multiple of 0.5 from 0.5 to 5) and integer epoch seconds.
     Repeated lines are kept as separate rows.
 
-    Each stage is its own projection, so every field is split, trimmed and
-    cast once and the generated code stays small.
+    One anchored pattern both checks the shape and captures the fields, so
+    a line is matched a handful of times however Spark places the filter;
+    the reason for rejecting a line is worked out only on rejected lines.
     """
-    split = lines.select("file_name", "line_no", "line",
-                         F.split(strip_one_cr(F.col("line")), FIELD_SEPARATOR, -1).alias("_p"))
-    fields = split.select("file_name", "line_no", "line", F.size("_p").alias("_n"),
-                          *[trimmed(_field(F.col("_p"), i)).alias(f"_f{i}") for i in range(1, 5)])
-    typed = fields.select(
-        "file_name", "line_no", "line", "_n",
-        (F.coalesce(F.col("_f1"), F.lit("")) == "").alias("_blank"),
-        as_long(F.col("_f1"), trim=False).alias("user_id"),
-        as_long(F.col("_f2"), trim=False).alias("movie_id"),
-        as_star_rating(F.col("_f3"), trim=False).alias("rating"),
-        as_long(F.col("_f4"), trim=False).alias("_epoch"))
-    reason = (F.when((F.col("_n") == 1) & F.col("_blank"), "blank")
-              .when(F.col("_n") != 4, "field count")
-              .when(F.col("user_id").isNull(), "user_id")
-              .when(F.col("movie_id").isNull(), "movie_id")
-              .when(F.col("rating").isNull(), "rating")
-              .when(F.col("_epoch").isNull() | (F.col("_epoch") < EPOCH_MIN) | (F.col("_epoch") > EPOCH_MAX),
-                    "rated_at"))
-    marked = typed.withColumn("reason", reason)
-    valid = marked.filter(F.col("reason").isNull()).select(
+    parsed = _rating_line_fields(lines)
+    ok = _is_valid_rating_line()
+    valid = parsed.filter(ok).select(
         "file_name", "line_no", "user_id", "movie_id", "rating",
         F.timestamp_seconds("_epoch").alias("rated_at"))
-    bad = marked.filter(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    rejected = parsed.filter(~F.coalesce(ok, F.lit(False)))
+    bad = rejected.select("file_name", "line_no", "line", _rating_line_reason(rejected).alias("reason"))
     return valid, bad
 
 
