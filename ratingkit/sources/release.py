@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.sampling import holdout_split
 from ..session import path_exists
-from .text import parse_catalog_lines, parse_rating_lines
+from .text import classify_rating_lines, parse_catalog_lines
 
 RELEASE_COLUMNS = ["user_id", "movie_id", "rating", "rated_at", "title", "genres", "split"]
 DEVELOPMENT = "development"
@@ -31,7 +31,7 @@ def release_paths(out_dir: str) -> dict[str, str]:
         "bad_catalogue": f"{out_dir}/quarantine/catalogue_lines",
         "repeated_ids": f"{out_dir}/catalogue_repeated_ids",
         "catalogue": f"{out_dir}/catalogue",
-        "parsed": f"{out_dir}/parsed_ratings",
+        "lines": f"{out_dir}/rating_lines",
         "manifest": f"{out_dir}/_manifest",
     }
 
@@ -56,18 +56,22 @@ def ingest_release(rating_lines: DataFrame, movie_lines: DataFrame, out_dir: str
     if not force and path_exists(spark, paths["manifest"]):
         return read_release(spark, out_dir)
 
-    ratings, bad_ratings = parse_rating_lines(rating_lines)
     catalogue, bad_catalogue, repeated = parse_catalog_lines(movie_lines)
     catalogue.write.mode("overwrite").parquet(paths["catalogue"])
-    bad_ratings.write.mode("overwrite").parquet(paths["bad_ratings"])
     bad_catalogue.write.mode("overwrite").parquet(paths["bad_catalogue"])
     repeated.write.mode("overwrite").parquet(paths["repeated_ids"])
 
-    # The typed, catalogue-enriched ratings are written once; the several
-    # passes of the stratified draw then scan Parquet instead of re-parsing text.
+    # Rating lines are parsed once and written split by validity; the valid
+    # part feeds the several passes of the stratified draw as plain Parquet,
+    # the rest is the quarantine.
+    (classify_rating_lines(rating_lines).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("valid").parquet(paths["lines"]))
+    spark.read.parquet(f"{paths['lines']}/valid=false").select(
+        "file_name", "line_no", "line", "reason").write.mode("overwrite").parquet(paths["bad_ratings"])
+    ratings = spark.read.parquet(f"{paths['lines']}/valid=true").select(
+        "file_name", "line_no", "user_id", "movie_id", "rating", "rated_at")
     cat = spark.read.parquet(paths["catalogue"])
-    ratings.join(cat, "movie_id", "left").write.mode("overwrite").parquet(paths["parsed"])
-    wide = spark.read.parquet(paths["parsed"])
+    wide = ratings.join(cat, "movie_id", "left")
     split = holdout_split(wide, p, seed, key_cols=["file_name", "line_no"],
                           test_label=VALIDATION, train_label=DEVELOPMENT)
     (split.select(*RELEASE_COLUMNS).write.mode("overwrite")

@@ -67,6 +67,28 @@ def _rating_line_reason(parsed: DataFrame) -> Column:
             .otherwise("rated_at"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame with fewer partitions than the cluster has cores.
+
+    Parsing text costs far more per row than reading it, so a small input
+    stored as one file is split before parsing; inputs that already have
+    enough partitions are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def classify_rating_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its typed fields, ``valid`` and, for bad lines, ``reason``."""
+    parsed = _rating_line_fields(spread(lines))
+    ok = F.coalesce(_is_valid_rating_line(), F.lit(False))
+    return parsed.select(
+        "file_name", "line_no", "line", "user_id", "movie_id", "rating",
+        F.when(ok, F.timestamp_seconds("_epoch")).alias("rated_at"),
+        ok.alias("valid"),
+        F.when(~ok, _rating_line_reason(parsed)).alias("reason"))
+
+
 def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed ratings and quarantined lines from ``user::movie::rating::epoch`` text.
 
@@ -79,7 +101,7 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     a line is matched a handful of times however Spark places the filter;
     the reason for rejecting a line is worked out only on rejected lines.
     """
-    parsed = _rating_line_fields(lines)
+    parsed = _rating_line_fields(spread(lines))
     ok = _is_valid_rating_line()
     valid = parsed.filter(ok).select(
         "file_name", "line_no", "user_id", "movie_id", "rating",
