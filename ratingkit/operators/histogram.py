@@ -6,9 +6,7 @@ equal width in ``log_B(count)``, centred on the least and greatest value.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,29 +29,26 @@ def log_histogram(counts: DataFrame, count_col: str, base: float, bins: int = 30
 
     The counts are first reduced to one row per distinct count value, a
     table no larger than the square root of twice the number of rows they
-    count, and only the two bounds ``lo`` and ``hi`` reach the driver.
+    count; the bounds come from a window over that small table, so the
+    input is read once and nothing is collected.
     """
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_value = (counts.select(F.col(count_col).cast("double").alias("c"))
                 .groupBy("c").agg(F.count(F.lit(1)).alias("k"))
-                .withColumn("x", _log(base, F.col("c"))))
-    bounds = by_value.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()[0]
-    if bounds["lo"] is None:
-        schema = "bin int, lower double, upper double, n long"
-        return counts.sparkSession.createDataFrame([], schema)
-    lo, hi = float(bounds["lo"]), float(bounds["hi"])
-    w = (hi - lo) / (bins - 1)
-    if w == 0:
-        bin_expr = F.lit(0)
-    else:
-        bin_expr = F.ceil(F.round((F.col("x") - F.lit(lo)) / F.lit(w) - F.lit(0.5), 9))
-    filled = (by_value.select(bin_expr.cast("int").alias("bin"), "k")
-              .groupBy("bin").agg(F.sum("k").alias("n")))
-    max_bin = 0 if w == 0 else int(math.ceil(round((hi - lo) / w - 0.5, 9)))
-    all_bins = filled.agg(F.max("bin").alias("_top")).select(
-        F.explode(F.sequence(F.lit(0), F.greatest(F.col("_top"), F.lit(max_bin)))).alias("bin"))
+                .withColumn("x", _log(base, F.col("c")))
+                .withColumn("lo", F.min("x").over(everything))
+                .withColumn("w", (F.max("x").over(everything) - F.col("lo")) / F.lit(float(bins - 1))))
+    bin_expr = F.when(F.col("w") == 0, F.lit(0)).otherwise(
+        F.ceil(F.round((F.col("x") - F.col("lo")) / F.col("w") - F.lit(0.5), 9)))
+    filled = (by_value.select(bin_expr.cast("int").alias("bin"), "k", "lo", "w")
+              .groupBy("bin").agg(F.sum("k").alias("n"), F.first("lo").alias("lo"), F.first("w").alias("w")))
+    all_bins = filled.agg(F.max("bin").alias("_top"), F.first("lo").alias("lo"), F.first("w").alias("w")).select(
+        F.explode(F.sequence(F.lit(0), F.col("_top"))).alias("bin"), "lo", "w")
     b = F.col("bin").cast("double")
-    return (all_bins.join(filled, "bin", "left")
+    exponent_lo = F.col("lo") + (b - 0.5) * F.col("w")
+    exponent_hi = F.col("lo") + (b + 0.5) * F.col("w")
+    return (all_bins.join(filled.select("bin", "n"), "bin", "left")
             .select(F.col("bin").cast("int").alias("bin"),
-                    F.pow(F.lit(float(base)), F.lit(lo) + (b - 0.5) * F.lit(w)).alias("lower"),
-                    F.pow(F.lit(float(base)), F.lit(lo) + (b + 0.5) * F.lit(w)).alias("upper"),
+                    F.pow(F.lit(float(base)), exponent_lo).alias("lower"),
+                    F.pow(F.lit(float(base)), exponent_hi).alias("upper"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
