@@ -14,6 +14,11 @@ from ..sources.tables import RatingTables
 from ..streaming import jobs
 
 
+# Files per micro-batch: a large feed folder is processed in several bounded
+# batches rather than one.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def _feed(spark: SparkSession, data_dir: str) -> tuple[RatingTables, str]:
     t = RatingTables(spark, data_dir)
     return t, t.path("rating_feed")
@@ -22,39 +27,43 @@ def _feed(spark: SparkSession, data_dir: str) -> tuple[RatingTables, str]:
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct feed event appended once to a stored ratings table."""
     _, feed = _feed(spark, data_dir)
-    return jobs.ingest_feed(spark, feed, job_dir(spark, "streams/feed_ingest", feed))
+    folder = job_dir(spark, "streams/feed_ingest", feed)
+    return jobs.ingest_feed(spark, feed, folder, MAX_FILES_PER_TRIGGER)
 
 
 def stream_item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count and mean rating per movie over the feed."""
     _, feed = _feed(spark, data_dir)
-    return jobs.item_activity(spark, feed, job_dir(spark, "streams/item_activity", feed))
+    folder = job_dir(spark, "streams/item_activity", feed)
+    return jobs.item_activity(spark, feed, folder, MAX_FILES_PER_TRIGGER)
 
 
 def stream_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per rating value over the feed."""
     _, feed = _feed(spark, data_dir)
-    return jobs.rating_distribution(spark, feed, job_dir(spark, "streams/rating_distribution", feed))
+    folder = job_dir(spark, "streams/rating_distribution", feed)
+    return jobs.rating_distribution(spark, feed, folder, MAX_FILES_PER_TRIGGER)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving ratings per UTC day on which they were given."""
     _, feed = _feed(spark, data_dir)
-    return jobs.daily_counts(spark, feed, job_dir(spark, "streams/daily_counts", feed))
+    folder = job_dir(spark, "streams/daily_counts", feed)
+    return jobs.daily_counts(spark, feed, folder, MAX_FILES_PER_TRIGGER)
 
 
 def stream_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving rating scored by the item and user effect model."""
     t, feed = _feed(spark, data_dir)
     return jobs.score_feed(spark, training_rows(t.ratings()), feed,
-                           job_dir(spark, "streams/score_feed", feed))
+                           job_dir(spark, "streams/score_feed", feed), MAX_FILES_PER_TRIGGER)
 
 
 def stream_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie effects refitted over stored ratings plus the deduplicated feed."""
     t, feed = _feed(spark, data_dir)
     return jobs.item_effects(spark, training_rows(t.ratings()), feed,
-                             job_dir(spark, "streams/item_effects", feed))
+                             job_dir(spark, "streams/item_effects", feed), MAX_FILES_PER_TRIGGER)
 
 
 _EVENTS_SQL = "e AS (SELECT DISTINCT * FROM rating_feed)"
