@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import getpass
 import hashlib
 import os
 import tempfile
@@ -43,21 +44,19 @@ def build_session(master: str | None = None, app_name: str = "ratingkit",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stream state and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. When that is unset and the
-    session runs in local mode, a private folder is made for this process; on
-    a cluster an unset value is an error, since a machine-local folder would
-    not survive the loss of an executor.
+    It is the cluster's ``spark.checkpoint.dir``. Where that is unset, a local
+    session uses one fixed folder per user on this machine, so that a later
+    session finds earlier state again; on a cluster an unset value is an error,
+    since a machine-local folder would not survive the loss of an executor.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        folder = tempfile.mkdtemp(prefix="ratingkit-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+        folder = os.path.join(tempfile.gettempdir(), f"ratingkit-{getpass.getuser()}")
+        os.makedirs(folder, exist_ok=True)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
     return folder.rstrip("/")
 
 
@@ -70,12 +69,20 @@ def job_dir(spark: SparkSession, kind: str, source: str) -> str:
     """A folder under the work folder, named by job kind and by the source read.
 
     The same job over the same source finds its earlier state again, so a
-    stopped stream resumes and a finished ingest can be reused.
+    stopped stream resumes and a finished ingest can be reused. The source is
+    named by its full path on its file system, whatever the working directory.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(full_path(spark, source).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/ratingkit/{STATE_VERSION}/{kind}/{tag}"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and every folder spelled out."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm
