@@ -115,9 +115,8 @@ def quality_scores(docs: DataFrame, model: NeighbourVote, threshold: float = 0.3
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
-            values = pa.array(part, pa.large_string())
-            yield pd.Series(np.concatenate([held.value.scores(term_counts(values.slice(k, 1000)))
-                                            for k in range(0, len(values), 1000)] or [np.zeros(0)]))
+            yield pd.Series(np.concatenate([held.value.scores(term_counts(pa.array(part.iloc[k:k + 1000], pa.large_string())))
+                                            for k in range(0, len(part), 1000)] or [np.zeros(0)]))
 
     return (docs.withColumn("score", score(F.col(text_column).cast("string")))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))

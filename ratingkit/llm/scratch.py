@@ -43,14 +43,18 @@ def saved(frame: DataFrame) -> DataFrame:
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of one text column,
-    or a single row where that is longer."""
+    or a single row where that is longer.
+
+    The rows are copied, because some string functions of Arrow misread an array that was cast from
+    a slice.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start, held = 0, 0
         for row, size in enumerate(sizes):
             if row > start and held + size > limit:
-                yield batch.slice(start, row - start)
+                yield batch.take(pa.array(range(start, row)))
                 start, held = row, 0
             held += int(size)
         if start < len(sizes):
-            yield batch.slice(start)
+            yield batch.take(pa.array(range(start, len(sizes))))
