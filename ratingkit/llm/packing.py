@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.llm.scratch import saved, small_batches
-from ratingkit.llm.tokens import Encoded, load_tokenizer, words_without_spaces
+from ratingkit.llm.tokens import Encoded, word_encoder, words_without_spaces
 
 GROUP_ROWS = 50_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             words, starts = words_without_spaces(pc.fill_null(batch.column("text").cast(pa.large_string()), ""))
-            encoded = Encoded(words, load_tokenizer(tokenizer))
+            encoded = Encoded(words, word_encoder(tokenizer))
             ids = encoded.all_ids()
             ends = np.concatenate([[0], np.cumsum(encoded.counts())])[starts]
             rows, out = [], []

@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.llm.scratch import small_batches
-from ratingkit.llm.tokens import Encoded, load_tokenizer, words_with_spaces
+from ratingkit.llm.tokens import Encoded, word_encoder, words_with_spaces
 
 
 class PrefixCounts:
     """Token counts at the end of every word of a batch of texts."""
 
     def __init__(self, texts: pa.Array, tokenizer: str):
-        self.tokenizer = load_tokenizer(tokenizer)
+        self.encoder = word_encoder(tokenizer)
         self.words, self.starts = words_with_spaces(pc.fill_null(texts.cast(pa.large_string()), ""))
-        self.tokens = np.concatenate([[0], np.cumsum(Encoded(self.words, self.tokenizer).counts())])
+        self.tokens = np.concatenate([[0], np.cumsum(Encoded(self.words, self.encoder).counts())])
         self.chars = np.concatenate([[0], np.cumsum(pc.utf8_length(self.words).to_numpy())])
 
     def totals(self) -> np.ndarray:
@@ -35,7 +35,7 @@ class PrefixCounts:
     def inside(self, parts: list[str]) -> dict[str, int]:
         """Tokens of parts of words, each distinct one encoded once."""
         distinct = list(dict.fromkeys(parts))
-        return {p: len(e) for p, e in zip(distinct, self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False), strict=True)}
+        return {p: len(ids) for p, ids in zip(distinct, self.encoder.encode(distinct), strict=True)}
 
     def longest_prefixes(self, limit: int) -> np.ndarray:
         """Code points of each text's longest prefix of at most ``limit`` tokens."""

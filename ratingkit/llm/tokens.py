@@ -7,7 +7,9 @@ this many times faster than encoding every text and gives the same ids.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,18 @@ _MARK = ""
 _LOOSE_SPACE = r" ([\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)"
 
 
+def _byte_letters() -> dict[int, str]:
+    """How byte-level tokenizers spell the characters below U+0250: each byte of their UTF-8 form is a
+    visible character, itself where it is one in Latin-1 and else the next free one from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    spelled = {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(others)}
+    return {c: "".join(spelled[b] for b in chr(c).encode()) for c in range(0x250)}
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has its own core
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -63,22 +75,58 @@ def _merge(lists: pa.Array, chosen: pa.Array, values: list[list[str]]) -> pa.Arr
 def words_without_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words between ASCII white space, for a tokenizer that drops white space and case. Stops and
     commas after a letter are cut off and A-Z lower-cased, so that there are fewer distinct words."""
-    plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
+    plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-zß-öø-ÿœ])([.,])", r"\1 \2")
     lists = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
     return lists.flatten(), lists.offsets.to_numpy().astype(np.int64)
 
 
+class WordEncoder:
+    """Encodes words with a byte-level tokenizer and remembers the first ones it meets.
+
+    A word of lower-case letters below U+0250 is left as it is by normalisation and is one piece to
+    the tokenizer, so its model is asked directly, which is several times faster.
+    """
+
+    REMEMBERED = 200_000
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _byte_letters()
+        self.known: dict[str, list[int]] = {}
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        ids, others = [], []
+        for k, word in enumerate(words):
+            found = self.known.get(word)
+            if found is None:
+                letters = word[1:] if word[:1] == " " else word
+                if letters.isalpha() and letters.islower() and max(letters) < "\u0250":
+                    found = [t.id for t in self.model.tokenize(word.translate(self.letters))]
+                    if len(self.known) < self.REMEMBERED:
+                        self.known[word] = found
+                else:
+                    others.append(k)
+            ids.append(found)
+        for start in range(0, len(others), 20_000):
+            part = others[start:start + 20_000]
+            for k, encoding in zip(part, self.tokenizer.encode_batch_fast([words[k] for k in part], add_special_tokens=False), strict=True):
+                ids[k] = encoding.ids
+        return ids
+
+
+@lru_cache(maxsize=4)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each process and file."""
+    return WordEncoder(load_tokenizer(path))
+
+
 class Encoded:
     """Token ids of a batch's words, stored once per distinct word."""
 
-    def __init__(self, words: pa.Array, tokenizer: Tokenizer):
+    def __init__(self, words: pa.Array, encoder: WordEncoder):
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self.codes, ids = coded.indices.to_numpy(), []
-        for start in range(0, len(distinct), 20_000):
-            ids += [e.ids for e in tokenizer.encode_batch_fast(distinct[start:start + 20_000], add_special_tokens=False)]
+        self.codes, ids = coded.indices.to_numpy(), encoder.encode(coded.dictionary.to_pylist())
         self.sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.ids = np.fromiter((i for word in ids for i in word), np.uint32, int(self.sizes.sum()))
+        self.ids = np.fromiter(chain.from_iterable(ids), np.uint32, int(self.sizes.sum()))
         self.first = np.cumsum(self.sizes) - self.sizes
 
     def counts(self) -> np.ndarray:
