@@ -56,7 +56,7 @@ def held_out(doc_id: Column) -> Column:
 def fit_quality(spark: SparkSession, data_dir: str) -> quality.NeighbourVote:
     """The quality classifier, fitted on labelled documents that are not held out."""
     labels = table(spark, data_dir, "labels").filter(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return quality.fit_quality(table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality(table(spark, data_dir, "documents"), labels)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark passage in a document."""
-    return decontamination.leaked_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return decontamination.leaked_passages(decontamination.with_leaks(docs, table(spark, data_dir, "benchmark")))
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

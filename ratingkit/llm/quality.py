@@ -65,9 +65,9 @@ class NeighbourVote:
     def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> NeighbourVote:
         if not len(labels):
             return cls(np.ones(BUCKETS), np.zeros((BUCKETS, 1)), np.zeros((0, 1), np.float32), labels, 0.5, 0)
-        weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1
+        weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
         share = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)) * weights
-        axes = np.linalg.eigh(share.T @ share)[1][:, ::-1][:, :dimensions]
+        axes = np.linalg.eigh(share.T.astype(float) @ share)[1][:, ::-1][:, :dimensions]
         return cls(weights, axes, cls.project(counts, weights, axes), labels.astype(np.float32),
                    float(labels.mean()), min(neighbours, len(labels)))
 
@@ -87,22 +87,25 @@ class NeighbourVote:
         return np.clip(out, 0, 1)
 
 
-def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", sample: int = 8000,
-                dimensions: int = 48, neighbours: int = 15) -> NeighbourVote:
-    """Fit on at most ``sample`` labelled rows, those whose text hashes lowest. Rows with a null label
-    are left out. Without any labelled row every score is 0.5."""
-    chosen = (labelled.filter(F.col(label_column).isNotNull())
-              .select(F.coalesce(text_column, F.lit("")).alias("text"), F.col(label_column).cast("int").alias("label"))
-              .withColumn("order", F.xxhash64("text")).orderBy("order", "label").limit(sample))
+def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                label_column: str = "quality", sample: int = 4000, dimensions: int = 48, neighbours: int = 15) -> NeighbourVote:
+    """Fit on at most ``sample`` rows of ``labels``, those whose ids hash lowest, and their documents.
+
+    Rows with a null id or label are left out. Without any labelled document every score is 0.5.
+    """
+    some = (labels.select(F.col(id_column).alias("labelled"), F.col(label_column).cast("int").alias("label")).dropna()
+            .orderBy(F.xxhash64("labelled"), "label").limit(sample))
+    # The sample's size is bounded, so the documents need no shuffle to meet it.
+    chosen = docs.join(F.broadcast(some), docs[id_column] == some["labelled"]).select(F.coalesce(text_column, F.lit("")).alias("text"), "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 2 << 20):
             counts = [row.astype("<u4").tobytes() for row in term_counts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), batch.column("label")], ["counts", "label"])
 
-    rows = chosen.select("text", "label").mapInArrow(count, "counts binary, label int").toPandas()
+    rows = chosen.mapInArrow(count, "counts binary, label int").toPandas()
     counts = np.frombuffer(b"".join(map(bytes, rows["counts"])), "<u4").reshape(-1, BUCKETS)
-    return NeighbourVote.fit(counts.astype(float), rows["label"].to_numpy(), dimensions, neighbours)
+    return NeighbourVote.fit(counts.astype(np.float32), rows["label"].to_numpy(), dimensions, neighbours)
 
 
 def quality_scores(docs: DataFrame, model: NeighbourVote, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
