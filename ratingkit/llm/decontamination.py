@@ -11,19 +11,14 @@ counts as a space.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingkit.llm.scratch import small_batches
-
-LEAK = "doc_id long, item_id long, start int, end int, distance int"
+LEAKS = "array<struct<item_id:long,start:int,end:int,distance:int>>"
 BLOCK_CHARS = 4_000_000
 _SPACES = str.maketrans(dict.fromkeys("\t\n\x0b\x0c\r\x85\xa0  ", " "))
 
@@ -74,11 +69,14 @@ class Finder:
         self.automaton = ahocorasick.Automaton()
         for piece, places in found.items():
             self.automaton.add_word(piece, places)
-        self.automaton.make_automaton()
+        if found:
+            self.automaton.make_automaton()
 
     def leaks(self, text: str) -> Iterator[tuple[int, int, int, int]]:
         """Item, start, end and distance of every passage; one item's passages don't overlap."""
         reached: dict[int, int] = {}
+        if not self.items:
+            return
         for at, places in self.automaton.iter(text):
             for k, piece_end in places:
                 item, wanted, budget = self.items[k]
@@ -102,43 +100,43 @@ class Finder:
                 yield item, *found
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08, id_column: str = "doc_id",
-                    text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """One row per benchmark passage in a document: doc_id, item_id, start, end (code points, end
-    exclusive) and distance, at most ``rate`` edits per character of the item.
+def with_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08, text_column: str = "text",
+               item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """Every row with all its columns, and ``leaks``, the benchmark passages in its text.
 
-    Documents without a passage have no row. Null and blank items and texts match nothing; items
-    without an id are searched and reported with a null id. The benchmark is searched in blocks of
-    bounded size, each in one pass over the documents, so it may be of any size.
+    A passage has item_id, start, end (code points, end exclusive) and distance, at most ``rate`` edits
+    per character of the item. Null and blank items and texts match nothing; items without an id are
+    searched and reported with a null id. The benchmark is searched in blocks of bounded size, each by
+    a function of its own on the text, so it may be of any size and nothing is shuffled. A column named
+    leaks is replaced.
     """
     items = (benchmark.select(F.col(item_column).cast("long").alias("item_id"), F.col(item_text_column).alias("text"))
              .filter("trim(text) <> ''").distinct())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return reduce(DataFrame.unionByName, [
-        _search(texts, items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), rate) for block in range(blocks)])
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    found = [_finder(items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), rate)(text) for block in range(blocks)]
+    return docs.withColumn("leaks", F.concat(*found))
 
 
-def _search(texts: DataFrame, items: DataFrame, rate: float) -> DataFrame:
-    held = texts.sparkSession.sparkContext.broadcast([(r["item_id"], plain(r["text"]).strip()) for r in items.collect()])
+def _finder(items: DataFrame, rate: float) -> Callable[[Column], Column]:
+    held = items.sparkSession.sparkContext.broadcast([(r["item_id"], plain(r["text"]).strip()) for r in items.collect()])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf(LEAKS)
+    def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = Finder([(i, t) for i, t in held.value if t], rate)
-        if not finder.items:
-            return
-        for batch in small_batches(batches, "text"):
-            texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "").to_pylist()
-            rows = [(doc, *leak) for doc, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True)
-                    for leak in finder.leaks(plain(text))]
-            frame = pd.DataFrame(rows, columns=["doc_id", "item_id", "start", "end", "distance"], dtype=object)
-            kinds = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("distance", pa.int32())])
-            yield pa.RecordBatch.from_pandas(frame, schema=kinds, preserve_index=False)
+        for part in texts:
+            yield pd.Series([[dict(zip(("item_id", "start", "end", "distance"), leak, strict=True)) for leak in finder.leaks(plain(text))]
+                             for text in part], index=part.index, dtype=object)
+
+    return find
+
 
-    return texts.mapInArrow(search, LEAK)
+def leaked_passages(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """One row per passage that ``with_leaks`` found: doc_id, item_id, start, end and distance."""
+    return found.select(F.col(id_column).alias("doc_id"), F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
-def without_leaks(docs: DataFrame, leaks: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    leaky = leaks.select(F.col("doc_id").alias("leaky_id")).distinct()
-    return docs.join(leaky, docs[id_column] == F.col("leaky_id"), "left_anti")
+def without_leaks(found: DataFrame) -> DataFrame:
+    """The rows in which ``with_leaks`` found no passage, without its column."""
+    return found.filter(F.size("leaks") == 0).drop("leaks")
