@@ -34,21 +34,23 @@ def _secret(span: Column) -> Column:
 
 def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source",
             repository_column: str = "doc_id", example_owners: int = 3, example_repositories: int = 20) -> DataFrame:
-    """One row per row of ``docs``, with all its columns and ``secrets``, an array in order of start.
+    """One row per row of ``docs``: the id as doc_id, text_hash, and ``secrets``, an array in order of start.
 
     An element has start and end (code points, end exclusive), rank and kind, a hash of the
     credential, its distinct owners and repositories, and live: false from ``example_owners`` owners
     or ``example_repositories`` repositories on. Null owners or repositories count as one. A null text
-    counts as empty. A column named secrets is replaced.
+    counts as empty. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    narrow = docs.select(F.struct("*").alias("row"), text.alias("text"), F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
+    narrow = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"),
+                         F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
                          F.coalesce(F.col(repository_column).cast("string"), F.lit("")).alias("repository"))
     spans = F.filter(F.concat(*(F.col(k) for k in KINDS)), lambda s: (s["kind"] != "assign") | (F.length(_secret(s)) >= 6))
     ranked = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), (F.array_position(F.lit(KINDS), s["kind"]).cast("int")).alias("rank"), s["kind"].alias("kind"),
         s["end"].alias("end"), F.sha2(_secret(s), 256).alias("hash"))))
-    rows = saved(with_matches(narrow, "text", BASE | PREFIXED).select("row", "owner", "repository", ranked.cast(SCAN).alias("found")))
+    rows = saved(with_matches(narrow, "text", BASE | PREFIXED)
+                 .select("doc_id", "text_hash", "owner", "repository", ranked.cast(SCAN).alias("found")))
     rows = rows.withColumn("slot", F.monotonically_increasing_id())
     held = saved(rows.filter(F.size("found") > 0).select("slot", "owner", "repository", F.explode("found").alias("s")))
     by_hash = F.col("s.hash").alias("hash")
@@ -56,21 +58,26 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     known = held.select("slot", "s", by_hash).join(spread, "hash").groupBy("slot").agg(F.sort_array(F.collect_list(F.struct(
         "s.start", "s.rank", "s.kind", "s.end", "hash", "owners", "repositories",
         ((F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)).alias("live")))).alias("secrets"))
-    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "secrets"]
-    return rows.select("slot", "row").join(known, "slot", "left").select(*kept, F.coalesce("secrets", F.array()).alias("secrets"))
+    return (rows.select("slot", "doc_id", "text_hash").join(known, "slot", "left")
+            .select("doc_id", "text_hash", F.coalesce("secrets", F.array()).alias("secrets")))
 
 
-def summary(found: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def summary(found: DataFrame) -> DataFrame:
     """Per row: spans counted by base kind, a digest of these spans, all spans as text, and how many
     look live."""
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE))
-    return found.select(F.col(id_column).alias("doc_id"), *(counted("secrets", kind) for kind in BASE),
+    return found.select("doc_id", *(counted("secrets", kind) for kind in BASE),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
                         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))
 
 
-def without_live_secrets(found: DataFrame, text_column: str = "text", mark: str = "[SECRET]") -> DataFrame:
-    """The rows without the column secrets, with a mark in place of each credential that looks live."""
-    live = F.filter("secrets", lambda s: s["live"])
-    text = F.when(F.size(live) > 0, redacted(F.col(text_column), live, mark)).otherwise(F.col(text_column))
-    return found.withColumn(text_column, text).drop("secrets")
+def without_live_secrets(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         mark: str = "[SECRET]") -> DataFrame:
+    """The rows of ``docs`` with a mark in place of each credential that ``found``, from ``secrets``,
+    calls live. Rows are matched by id and text, so repeated ids do no harm."""
+    live = saved(found.select("doc_id", "text_hash", F.filter("secrets", lambda s: s["live"]).alias("live_secrets"))
+                 .filter(F.size("live_secrets") > 0).dropDuplicates(["doc_id", "text_hash"])
+                 .select(F.col("doc_id").alias("live_id"), F.col("text_hash").alias("live_hash"), "live_secrets"))
+    same = docs[id_column].eqNullSafe(live["live_id"]) & (F.xxhash64(docs[text_column].cast("string")) == live["live_hash"])
+    masked = F.when(F.col("live_secrets").isNotNull(), redacted(docs[text_column], F.col("live_secrets"), mark)).otherwise(docs[text_column])
+    return docs.join(live, same, "left").select(*(masked.alias(c) if c == text_column else docs[c] for c in docs.columns))
