@@ -23,19 +23,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, by runs of five words: the one with the smallest id.
     Of rows that repeat an id, one stays."""
-    kept = saved(near_duplicates(docs, MinHash()).filter("kept").groupBy("doc_id").count())
-    rows = docs.join(kept.select(F.col("doc_id").alias("kept_id")), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
-    return rows.dropDuplicates(["doc_id"]) if kept.filter("count > 1").head(1) else rows
+    groups = saved(near_duplicates(docs, MinHash()))
+    copies = saved(groups.filter("not kept").select(F.col("doc_id").alias("copy_id")).distinct())
+    rows = docs.join(copies, docs["doc_id"] == F.col("copy_id"), "left_anti")
+    repeated = groups.filter("kept").groupBy("doc_id").count().filter("count > 1").head(1)
+    return rows.dropDuplicates(["doc_id"]) if repeated else rows
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    return decontamination.without_leaks(docs, decontamination.leaked_passages(docs, jobs.table(spark, data_dir, "benchmark")))
+    return decontamination.without_leaks(decontamination.with_leaks(docs, jobs.table(spark, data_dir, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with a mark in place of each credential that looks live."""
-    masked = secret_scan.without_live_secrets(secret_scan.secrets(docs))
+    masked = secret_scan.without_live_secrets(docs, secret_scan.secrets(docs))
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(*docs.columns)
 
 

@@ -165,7 +165,9 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_column: str =
     def confirm(block: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(links_within(block["node"].to_numpy(), block["text"], how), columns=["a", "b"])
 
-    links = saved(dealt.join(texts, "node").groupBy("centre", "i", "j").applyInPandas(confirm, "a long, b long"))
+    # Only candidates' texts are moved, unless there are too many candidates to hand to every task.
+    wanted = saved(stars.select("node").distinct())
+    links = saved(dealt.join(texts.join(wanted, "node", "left_semi"), "node").groupBy("centre", "i", "j").applyInPandas(confirm, "a long, b long"))
     labels = components(links)
     member = sets.join(labels, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     out = all_docs.select("id", "n_shingles", "set_key").join(member, "set_key", "left")
