@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.tags import movie_tag_arrays
+from ..scratch import saved
 
 
 @dataclass
@@ -55,8 +56,10 @@ def user_effects(train: DataFrame, items: DataFrame, mu: Column) -> DataFrame:
 
 def fit_bias(train: DataFrame) -> BiasEffects:
     mu = global_mean(train)
-    items = item_effects(train, mu)
-    return BiasEffects(mu, items, user_effects(train, items, mu))
+    # As written tables, effects join without keeping a much-rated movie in one task: a partition can
+    # be split only where the other side isn't an aggregation on the join key.
+    items = saved(item_effects(train, mu))
+    return BiasEffects(mu, items, saved(user_effects(train, items, mu)))
 
 
 def with_effects(df: DataFrame, effects: BiasEffects) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..scratch import saved
+
 FEED_COLUMNS = ["event_id", "received_at", "user_id", "movie_id", "rating", "rated_at"]
 
 
@@ -21,11 +23,12 @@ def training_rows(ratings: DataFrame) -> DataFrame:
 def flag_known_keys(events: DataFrame, train: DataFrame) -> DataFrame:
     """``events`` with ``unknown_user`` and ``unknown_movie`` flags.
 
-    The key sets are the distinct users and movies of ``train``; Spark
-    broadcasts them while they are small and shuffles otherwise.
+    The key sets are the distinct users and movies of ``train``, written as
+    tables; Spark broadcasts them while they are small and otherwise shuffles,
+    splitting the partition of a much-rated movie.
     """
-    users = train.select("user_id").distinct().withColumn("_ku", F.lit(True))
-    movies = train.select("movie_id").distinct().withColumn("_km", F.lit(True))
+    users = saved(train.select("user_id").distinct()).withColumn("_ku", F.lit(True))
+    movies = saved(train.select("movie_id").distinct()).withColumn("_km", F.lit(True))
     return (events.join(users, "user_id", "left").join(movies, "movie_id", "left")
             .withColumn("unknown_user", F.col("_ku").isNull())
             .withColumn("unknown_movie", F.col("_km").isNull())
@@ -36,8 +39,8 @@ def keep_known_keys(feed: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct events whose user and movie both have stored ratings."""
     train = training_rows(ratings)
     events = distinct_events(feed)
-    return (events.join(train.select("user_id").distinct(), "user_id", "left_semi")
-            .join(train.select("movie_id").distinct(), "movie_id", "left_semi")
+    return (events.join(saved(train.select("user_id").distinct()), "user_id", "left_semi")
+            .join(saved(train.select("movie_id").distinct()), "movie_id", "left_semi")
             .select(*FEED_COLUMNS))
 
 

@@ -62,7 +62,7 @@ def work_dir(spark: SparkSession) -> str:
 
 # Version of the layout of checkpoints and tables that jobs keep. Raise it
 # when a stateful job changes in a way its old checkpoints cannot follow.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def job_dir(spark: SparkSession, kind: str, source: str) -> str:
