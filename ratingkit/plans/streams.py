@@ -38,6 +38,13 @@ def stream_item_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.item_activity(spark, feed, folder, MAX_FILES_PER_TRIGGER)
 
 
+def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and mean rating per user over the feed."""
+    _, feed = _feed(spark, data_dir)
+    folder = job_dir(spark, "streams/user_activity", feed)
+    return jobs.user_activity(spark, feed, folder, MAX_FILES_PER_TRIGGER)
+
+
 def stream_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per rating value over the feed."""
     _, feed = _feed(spark, data_dir)
@@ -74,6 +81,10 @@ STREAM_ITEM_ACTIVITY_SQL = f"""WITH {_EVENTS_SQL}
 SELECT movie_id, count(*) AS n_events, count(rating) AS n_rated, avg(rating) AS mean_rating FROM e GROUP BY movie_id
 """
 
+STREAM_USER_ACTIVITY_SQL = f"""WITH {_EVENTS_SQL}
+SELECT user_id, count(*) AS n_events, count(rating) AS n_rated, avg(rating) AS mean_rating FROM e GROUP BY user_id
+"""
+
 STREAM_RATING_DISTRIBUTION_SQL = f"""WITH {_EVENTS_SQL}
 SELECT rating, count(*) AS n FROM e WHERE rating IS NOT NULL GROUP BY rating
 """

@@ -1,34 +1,30 @@
 """Reading the rating feed as a stream and keeping its results.
 
 Delivery is at least once: a repeated delivery is an identical copy of the
-first, ``received_at`` included, and rows arrive in delivery order. So the
-copies of an event all carry the ``received_at`` of its first delivery, and
-a row older than the watermark on ``received_at`` can only be a copy of an
-event already seen. Deduplicating within a watermark is therefore exact
-however late a copy arrives, and its state stays bounded by the delay.
-
-Results are kept in two ways, both exactly once across stops and restarts:
-
-* appended rows go to a Parquet file sink, whose commit log makes replays
-  of a micro-batch idempotent;
-* running aggregates are emitted in update mode and each micro-batch's
-  changed groups are written to their own ``batch_id=N`` partition, which a
-  replay of batch ``N`` overwrites; the current value of a group is its row
-  from the latest batch.
+first, ``received_at`` included. Copies may arrive however late, and files
+in any order, so events are kept in a table by the day of ``received_at``.
+A micro-batch drops copies among its own rows and those whose event a
+stored day already has; only the days that it touches are read.
+
+What a job derives from the new events of a micro-batch, such as counts and
+sums per movie, goes to a table of its own, from which the total is added up.
+Both tables have a partition per micro-batch. A replay ignores and
+overwrites its own, so results are exact across stops and restarts.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import types as T
 
-from ..session import is_file
+from ..session import is_file, path_exists
 from ..sources.tables import FEED_SCHEMA
 
-DEDUP_DELAY = "2 days"
+EVENTS_SCHEMA = T.StructType([*FEED_SCHEMA, T.StructField("day", T.DateType()), T.StructField("batch_id", T.IntegerType())])
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -47,41 +43,39 @@ def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(stream_path(spark, path))
 
 
-def deduplicate_deliveries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per ``event_id``; see the module notes for why this is exact."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
+def new_events(batch: DataFrame, batch_id: int, events: str) -> DataFrame:
+    """Store the events of a micro-batch that no other batch has, and return them."""
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["event_id"]).withColumn("day", utc_day(F.col("received_at")))
+    if path_exists(spark, events):
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        stored = (spark.read.schema(EVENTS_SCHEMA).parquet(events)
+                  .filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id)).select("event_id"))
+        fresh = fresh.join(stored, "event_id", "left_anti")
+    own = f"{events}/batch_id={batch_id}"
+    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(own))
+    return spark.read.schema(EVENTS_SCHEMA).parquet(own).select(*FEED_SCHEMA.names)
 
 
-def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
-    """Process everything available now, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
-def append_to_table(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Append the stream's rows to a Parquet table, exactly once."""
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
-    return run_until_caught_up(writer)
-
-
-def update_changelog(aggregated: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Write each micro-batch's updated groups to ``table/batch_id=N``."""
+def process_feed(stream: DataFrame, folder: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Process everything available now, and return what ``derive`` made of the new events of every
+    batch so far."""
+    spark = stream.sparkSession
+    table = f"{folder}/table"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    return run_until_caught_up(writer)
+        batch.persist()
+        derived = derive(new_events(batch, batch_id, f"{folder}/events"))
+        derived.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        batch.unpersist()
 
-
-def current_state(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The latest row of every group in a changelog table."""
-    log = spark.read.parquet(table)
-    latest = F.max_by(F.struct(*values), "batch_id")
-    return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{folder}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    schema = derive(spark.createDataFrame([], FEED_SCHEMA)).schema
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
 
 
 def utc_day(ts) -> "F.Column":

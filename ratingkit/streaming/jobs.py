@@ -14,60 +14,56 @@ from pyspark.sql import functions as F
 from ..models import bias
 from ..operators.keys import FEED_COLUMNS
 from ..session import path_exists
-from .feed import (append_to_table, current_state, deduplicate_deliveries, feed_stream,
-                   update_changelog, utc_day)
+from .feed import feed_stream, process_feed, utc_day
 
 
-def _paths(folder: str) -> tuple[str, str]:
-    return f"{folder}/table", f"{folder}/checkpoint"
+def _counts(events: DataFrame, *keys) -> DataFrame:
+    return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
+                                     F.sum("rating").alias("s"))
+
+
+def _total(parts: DataFrame, key: str) -> DataFrame:
+    """Counts and the mean rating of each key over all batches."""
+    added = parts.groupBy(key).agg(F.sum("n_events").alias("n_events"), F.sum("n_rated").alias("n_rated"), F.sum("s").alias("s"))
+    return added.select(key, "n_events", "n_rated", F.when(F.col("n_rated") > 0, F.col("s") / F.col("n_rated")).alias("mean_rating"))
 
 
 def ingest_feed(spark: SparkSession, feed_path: str, folder: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct feed event once to a stored ratings table."""
-    table, checkpoint = _paths(folder)
-    events = deduplicate_deliveries(feed_stream(spark, feed_path, max_files_per_trigger))
-    append_to_table(events.select(*FEED_COLUMNS), table, checkpoint)
-    return spark.read.parquet(table).select(*FEED_COLUMNS)
+    return process_feed(feed_stream(spark, feed_path, max_files_per_trigger), folder, lambda events: events.select(*FEED_COLUMNS))
 
 
 def item_activity(spark: SparkSession, feed_path: str, folder: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of events, of rated events and mean rating per movie."""
-    table, checkpoint = _paths(folder)
-    events = deduplicate_deliveries(feed_stream(spark, feed_path, max_files_per_trigger))
-    agg = events.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_events"),
-                                         F.count("rating").alias("n_rated"),
-                                         F.avg("rating").alias("mean_rating"))
-    update_changelog(agg, table, checkpoint)
-    return current_state(spark, table, ["movie_id"], ["n_events", "n_rated", "mean_rating"])
+    stream = feed_stream(spark, feed_path, max_files_per_trigger)
+    return _total(process_feed(stream, folder, lambda events: _counts(events, "movie_id")), "movie_id")
+
+
+def user_activity(spark: SparkSession, feed_path: str, folder: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running count of events, of rated events and mean rating per user."""
+    stream = feed_stream(spark, feed_path, max_files_per_trigger)
+    return _total(process_feed(stream, folder, lambda events: _counts(events, "user_id")), "user_id")
 
 
 def rating_distribution(spark: SparkSession, feed_path: str, folder: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of distinct events per rating value."""
-    table, checkpoint = _paths(folder)
-    events = deduplicate_deliveries(feed_stream(spark, feed_path, max_files_per_trigger))
-    agg = events.filter(F.col("rating").isNotNull()).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
-    update_changelog(agg, table, checkpoint)
-    return current_state(spark, table, ["rating"], ["n"])
+    stream = feed_stream(spark, feed_path, max_files_per_trigger)
+    parts = process_feed(stream, folder, lambda events: events.filter("rating is not null").groupBy("rating").agg(F.count(F.lit(1)).alias("n")))
+    return parts.groupBy("rating").agg(F.sum("n").alias("n"))
 
 
 def daily_counts(spark: SparkSession, feed_path: str, folder: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running count and mean rating of events per UTC day on which they were given.
-
-    Days are grouped without a watermark on ``rated_at``, so an event given
-    weeks before it arrives still counts in its own day; the state is one
-    row per day.
-    """
-    table, checkpoint = _paths(folder)
-    events = deduplicate_deliveries(feed_stream(spark, feed_path, max_files_per_trigger))
-    agg = (events.filter(F.col("rated_at").isNotNull())
-           .groupBy(utc_day(F.col("rated_at")).alias("day"))
-           .agg(F.count(F.lit(1)).alias("n_events"), F.avg("rating").alias("mean_rating")))
-    update_changelog(agg, table, checkpoint)
-    return current_state(spark, table, ["day"], ["n_events", "mean_rating"])
+    """Running count and mean rating of events per UTC day on which they were
+    given, however long before their arrival."""
+    stream = feed_stream(spark, feed_path, max_files_per_trigger)
+    day = utc_day(F.col("rated_at")).alias("day")
+    parts = process_feed(stream, folder, lambda events: _counts(events.filter("rated_at is not null"), day))
+    return _total(parts, "day").select("day", "n_events", "mean_rating")
 
 
 def fit_scoring_model(train: DataFrame, folder: str, force: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -85,35 +81,33 @@ def score_feed(spark: SparkSession, train: DataFrame, feed_path: str, folder: st
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Score each distinct event with the item and user effect model.
 
-    The model is fitted once on stored ratings and joined to the stream as
-    static tables; ``error`` is ``rating - prediction``.
+    The model is fitted once on stored ratings and joined to the new events
+    of each batch; ``error`` is ``rating - prediction``.
     """
-    table, checkpoint = _paths(folder)
     items, users = fit_scoring_model(train, folder)
-    events = deduplicate_deliveries(feed_stream(spark, feed_path, max_files_per_trigger))
-    scored = (events.join(items, "movie_id", "left").join(users, "user_id", "left")
-              .withColumn("prediction", F.col("mu") + F.col("b_i") + F.col("b_u"))
-              .select("event_id", "prediction", (F.col("rating") - F.col("prediction")).alias("error")))
-    append_to_table(scored, table, checkpoint)
-    return spark.read.parquet(table).select("event_id", "prediction", "error")
+
+    def score(events: DataFrame) -> DataFrame:
+        return (events.join(items, "movie_id", "left").join(users, "user_id", "left")
+                .withColumn("prediction", F.col("mu") + F.col("b_i") + F.col("b_u"))
+                .select("event_id", "prediction", (F.col("rating") - F.col("prediction")).alias("error")))
+
+    return process_feed(feed_stream(spark, feed_path, max_files_per_trigger), folder, score)
 
 
 def item_effects(spark: SparkSession, train: DataFrame, feed_path: str, folder: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Movie effects over stored ratings plus the deduplicated feed so far.
 
-    The stream keeps each movie's running count and rating sum of the feed;
-    reading the result adds the stored ratings' counts and sums per movie
-    and refits ``mu`` and ``b_i = mean(rating) - mu`` over the pool.
+    The stream keeps each batch's count and rating sum per movie; reading the
+    result adds those of the stored ratings and refits ``mu`` and
+    ``b_i = mean(rating) - mu`` over the pool.
     """
-    table, checkpoint = _paths(folder)
-    events = deduplicate_deliveries(feed_stream(spark, feed_path, max_files_per_trigger))
-    agg = (events.filter(F.col("rating").isNotNull()).groupBy("movie_id")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-    update_changelog(agg, table, checkpoint)
-    live = current_state(spark, table, ["movie_id"], ["n", "s"])
-    stored = train.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
-    pool = (stored.unionByName(live).groupBy("movie_id")
+    def sums(rows: DataFrame) -> DataFrame:
+        return (rows.filter("rating is not null").groupBy("movie_id")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
+
+    live = process_feed(feed_stream(spark, feed_path, max_files_per_trigger), folder, sums)
+    pool = (sums(train).unionByName(live).groupBy("movie_id")
             .agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
     mu = pool.agg(F.sum("s") / F.sum("n")).scalar()
     return pool.select("movie_id", "n", (F.col("s") / F.col("n") - mu).alias("b_i"), mu.alias("mu"))
