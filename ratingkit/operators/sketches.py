@@ -56,7 +56,7 @@ def approx_quantiles(df: DataFrame, col: str, probs: list[float],
     return stack_rows(row, "p", "value", items)
 
 
-def _misra_gries(col: str, counters: int):
+def _misra_gries(col: str, counters: int, spare: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         for pdf in batches:
@@ -65,7 +65,8 @@ def _misra_gries(col: str, counters: int):
             if len(counts) > counters:
                 cut = counts.nlargest(counters + 1).iloc[-1]
                 counts = counts - cut
-                counts = counts[counts > 0]
+                ranked = counts.clip(lower=0).sort_index().sort_values(ascending=False, kind="stable")
+                counts = ranked[:max(spare, int((ranked > 0).sum()))]
         yield pd.DataFrame({col: counts.index.to_numpy(dtype="int64"),
                             "n": counts.to_numpy(dtype="int64")})
     return summarize
@@ -79,8 +80,9 @@ def frequent_items(df: DataFrame, col: str, top: int,
     over its rows (Misra and Gries, 1982); summaries are merged by adding
     counters. An estimate is below the true count by at most
     ``N / (counters + 1)`` for ``N`` non-null rows, and memory per task is
-    bounded whatever the number of distinct values.
+    bounded whatever the number of distinct values. Where counts are so even
+    that hardly any counter stays above 0, ``top`` values are kept anyway.
     """
-    summaries = df.select(col).mapInPandas(_misra_gries(col, counters), f"{col} long, n long")
+    summaries = df.select(col).mapInPandas(_misra_gries(col, counters, top), f"{col} long, n long")
     merged = summaries.groupBy(col).agg(F.sum("n").cast("double").alias("n_est"))
     return merged.orderBy(F.col("n_est").desc(), F.col(col)).limit(top)

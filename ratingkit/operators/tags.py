@@ -14,11 +14,6 @@ from ..functions.tags import tag_array
 from .ranking import top_k_with_ties
 from .wide import movie_rollup, rated_catalog
 
-# A vocabulary is turned into columns only up to this size; beyond it the
-# wide forms would be unreadable and the long forms should be used.
-MAX_WIDE_TAGS = 1000
-
-
 def movie_tag_arrays(movies: DataFrame) -> DataFrame:
     """``(movie_id, tags)`` with the array of each catalogue movie's tags."""
     return movies.select("movie_id", tag_array("genres").alias("tags"))
@@ -36,12 +31,8 @@ def tag_vocabulary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def collect_vocabulary(ratings: DataFrame, movies: DataFrame) -> list[str]:
-    """The rated movies' tags, sorted by name (a small, bounded list)."""
-    vocab = tag_vocabulary(ratings, movies).orderBy("tag").limit(MAX_WIDE_TAGS + 1)
-    tags = [r["tag"] for r in vocab.collect()]
-    if len(tags) > MAX_WIDE_TAGS:
-        raise ValueError(f"more than {MAX_WIDE_TAGS} tags; use the long-form operators")
-    return tags
+    """The rated movies' tags, sorted by name; they become column names, so the plan needs them all."""
+    return [r["tag"] for r in tag_vocabulary(ratings, movies).orderBy("tag").collect()]
 
 
 def indicator_names(n: int) -> list[str]:
@@ -100,19 +91,17 @@ def user_tag_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def unpivot_tag_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every user with a count for every vocabulary tag, zeros included.
 
-    One aggregation per user computes a count for each tag of the (small)
-    vocabulary, and the wide row is then unpivoted, so there is no join of
-    users against tags.
+    A user's counts form a map with at most one entry per tag, which is then
+    read for each tag of the vocabulary, so users are never joined to tags.
     """
-    vocab = collect_vocabulary(ratings, movies)
-    rows = _ratings_with_tags(ratings.select("user_id", "movie_id"), movies)
-    names = indicator_names(len(vocab))
-    wide = rows.groupBy("user_id").agg(
-        *[F.count_if(F.array_contains("tags", F.lit(t))).alias(c) for t, c in zip(vocab, names)])
-    pairs = F.array(*[F.struct(F.lit(t).alias("tag"), F.col(c).alias("n"))
-                      for t, c in zip(vocab, names)]) if vocab else F.array().cast(
-        "array<struct<tag:string,n:bigint>>")
-    return wide.select("user_id", F.explode(pairs).alias("_p")).select("user_id", "_p.tag", "_p.n")
+    counts = (_ratings_with_tags(ratings.select("user_id", "movie_id"), movies)
+              .select("user_id", F.explode_outer("tags").alias("tag"))
+              .groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("n")))
+    entry = F.when(F.col("tag").isNotNull(), F.struct("tag", "n"))
+    users = counts.groupBy("user_id").agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
+    vocabulary = tag_vocabulary(ratings, movies).agg(F.sort_array(F.collect_list("tag"))).scalar()
+    return (users.select("user_id", "counts", F.explode(vocabulary).alias("tag"))
+            .select("user_id", "tag", F.coalesce(F.try_element_at("counts", "tag"), F.lit(0).cast("long")).alias("n")))
 
 
 def tag_rating_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -35,11 +35,14 @@ def catalog_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_catalog_lines(RatingTables(spark, data_dir).movie_lines())[2]
 
 
-def load_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the raw release into development and a 10% validation holdout."""
+def load_release(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """Ingest the raw release into development and a 10% validation holdout.
+
+    A finished ingest of the same release is reused unless ``force`` is set.
+    """
     t = RatingTables(spark, data_dir)
     out = job_dir(spark, "release", t.path("rating_lines"))
-    return ingest_release(t.rating_lines(), t.movie_lines(), out, p=0.1, seed=1)
+    return ingest_release(t.rating_lines(), t.movie_lines(), out, p=0.1, seed=1, force=force)
 
 
 _LINES_SQL = """

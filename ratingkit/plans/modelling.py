@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..models import bias
 from ..models import evaluation as ev
 from ..operators import keys, sampling
+from ..operators.ranking import top_k_with_ties
 from ..operators.wide import RATING_COLUMNS
 from ..session import work_dir
 from ..sources.tables import RatingTables
@@ -177,8 +178,9 @@ def worst_miss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = bias.with_tag_inputs(_events(t), model)
     scored = rows.select("user_id", (F.col("rating") - bias.predictions(rows, "user_tag", 0.0)).alias("error"))
     scored = scored.filter(F.col("error").isNotNull())
-    worst = scored.agg(F.max("error")).scalar()
-    users = scored.filter(F.col("error") == worst).select("user_id").distinct()
+    # Ranked in one pass and rounded, as a second evaluation could add up the same numbers differently.
+    worst = top_k_with_ties(scored.select("user_id", F.round("error", 9).alias("error")), "error", 1)
+    users = worst.select("user_id").distinct()
     return t.ratings().join(users, "user_id", "left_semi").select(*RATING_COLUMNS)
 
 

@@ -42,6 +42,20 @@ def read_release(spark, out_dir: str) -> DataFrame:
     return df.select(*RELEASE_COLUMNS)
 
 
+def write_manifest(spark, out_dir: str, manifest: dict) -> None:
+    """Replace the note that says what an ingest wrote and whether it finished."""
+    (spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1)
+     .write.mode("overwrite").text(release_paths(out_dir)["manifest"]))
+
+
+def finished(spark, out_dir: str) -> bool:
+    path = release_paths(out_dir)["manifest"]
+    if not path_exists(spark, path):
+        return False
+    note = spark.read.text(path).first()
+    return bool(note and json.loads(note[0]).get("finished"))
+
+
 def ingest_release(rating_lines: DataFrame, movie_lines: DataFrame, out_dir: str,
                    p: float = 0.1, seed: int = 1, force: bool = False) -> DataFrame:
     """Run (or reuse) the ingest and return development and validation rows.
@@ -53,8 +67,10 @@ def ingest_release(rating_lines: DataFrame, movie_lines: DataFrame, out_dir: str
     """
     spark = rating_lines.sparkSession
     paths = release_paths(out_dir)
-    if not force and path_exists(spark, paths["manifest"]):
+    if not force and finished(spark, out_dir):
         return read_release(spark, out_dir)
+    # A rebuild that breaks off is then not taken for a finished ingest.
+    write_manifest(spark, out_dir, {"finished": False})
 
     catalogue, bad_catalogue, repeated = parse_catalog_lines(movie_lines)
     catalogue.write.mode("overwrite").parquet(paths["catalogue"])
@@ -66,22 +82,20 @@ def ingest_release(rating_lines: DataFrame, movie_lines: DataFrame, out_dir: str
     # the rest is the quarantine.
     (classify_rating_lines(rating_lines).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("valid").parquet(paths["lines"]))
-    spark.read.parquet(f"{paths['lines']}/valid=false").select(
-        "file_name", "line_no", "line", "reason").write.mode("overwrite").parquet(paths["bad_ratings"])
-    ratings = spark.read.parquet(f"{paths['lines']}/valid=true").select(
-        "file_name", "line_no", "user_id", "movie_id", "rating", "rated_at")
+    lines = spark.read.parquet(paths["lines"]).withColumn("valid", F.col("valid").cast("boolean"))
+    lines.filter("not valid").select("file_name", "line_no", "line", "reason").write.mode("overwrite").parquet(paths["bad_ratings"])
+    ratings = lines.filter("valid").select("file_name", "line_no", "user_id", "movie_id", "rating", "rated_at")
     cat = spark.read.parquet(paths["catalogue"])
-    wide = ratings.join(cat, "movie_id", "left")
-    split = holdout_split(wide, p, seed, key_cols=["file_name", "line_no"],
-                          test_label=VALIDATION, train_label=DEVELOPMENT)
+    # The draw passes over the ratings several times, so the catalogue is joined after it.
+    split = holdout_split(ratings, p, seed, key_cols=["file_name", "line_no"],
+                          test_label=VALIDATION, train_label=DEVELOPMENT).join(cat, "movie_id", "left")
     (split.select(*RELEASE_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy("split").parquet(paths["ratings"]))
 
     written = spark.read.parquet(paths["ratings"])
     counts = {r["split"]: r["n"] for r in written.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    manifest = {"fraction": p, "seed": seed, "rows": counts,
+    manifest = {"finished": True, "fraction": p, "seed": seed, "rows": counts,
                 "bad_rating_lines": spark.read.parquet(paths["bad_ratings"]).count(),
                 "bad_catalogue_lines": spark.read.parquet(paths["bad_catalogue"]).count()}
-    spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode(
-        "overwrite").text(paths["manifest"])
+    write_manifest(spark, out_dir, manifest)
     return read_release(spark, out_dir)

@@ -66,14 +66,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_ratings_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored ratings with ``rating_key``, a stable identity of each stored row.
+    """Stored ratings with ``rating_key``, a hash of each row's values, for seeded draws.
 
-    The key hashes the row's file name and its position in that file, so
-    identical rating rows get different keys, and the key does not depend
-    on how Spark splits or shuffles the table. Seeded draws use it.
+    It doesn't depend on how the table is stored or read. Identical rows
+    share a key, and the draws divide such a group exactly.
     """
     df = spark.read.schema(RATINGS_SCHEMA).parquet(table_path(data_dir, "ratings"))
-    key = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    key = F.xxhash64("user_id", "movie_id", "rating", "rated_at")
     return df.select("user_id", "movie_id", "rating", "rated_at", key.alias("rating_key"))
 
 
