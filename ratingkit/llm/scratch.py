@@ -1,44 +1,15 @@
-"""Intermediate tables written to the cluster's shared folder, and text batches inside tasks."""
+"""Intermediate tables, and text batches inside tasks."""
 
 from __future__ import annotations
 
-import atexit
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
 
-from ratingkit.session import work_dir
+from ratingkit.scratch import saved
 
-_folders: dict[str, str] = {}
-
-
-def _folder(spark: SparkSession) -> str:
-    """This run's own folder for intermediate tables, removed when the process ends."""
-    app = spark.sparkContext.applicationId
-    if app not in _folders:
-        _folders[app] = f"{work_dir(spark)}/ratingkit/scratch/{uuid.uuid4().hex}"
-        atexit.register(_remove, spark, _folders[app])
-    return _folders[app]
-
-
-def _remove(spark: SparkSession, folder: str) -> None:
-    if spark.sparkContext._jsc is not None:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def saved(frame: DataFrame) -> DataFrame:
-    """Write a frame as Parquet to the shared folder and read it back.
-
-    Later steps then neither repeat the work behind it nor lose it with an executor.
-    """
-    spark = frame.sparkSession
-    path = f"{_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+__all__ = ["saved", "small_batches"]
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
