@@ -74,10 +74,13 @@ def summary(found: DataFrame) -> DataFrame:
 def without_live_secrets(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                          mark: str = "[SECRET]") -> DataFrame:
     """The rows of ``docs`` with a mark in place of each credential that ``found``, from ``secrets``,
-    calls live. Rows are matched by id and text, so repeated ids do no harm."""
+    calls live. Rows are matched by id and text, so repeated ids do no harm. Only texts with a candidate
+    are moved."""
     live = saved(found.select("doc_id", "text_hash", F.filter("secrets", lambda s: s["live"]).alias("live_secrets"))
                  .filter(F.size("live_secrets") > 0).dropDuplicates(["doc_id", "text_hash"])
                  .select(F.col("doc_id").alias("live_id"), F.col("text_hash").alias("live_hash"), "live_secrets"))
     same = docs[id_column].eqNullSafe(live["live_id"]) & (F.xxhash64(docs[text_column].cast("string")) == live["live_hash"])
     masked = F.when(F.col("live_secrets").isNotNull(), redacted(docs[text_column], F.col("live_secrets"), mark)).otherwise(docs[text_column])
-    return docs.join(live, same, "left").select(*(masked.alias(c) if c == text_column else docs[c] for c in docs.columns))
+    candidate = F.coalesce(docs[text_column].rlike("|".join(f"(?:{p})" for p in (BASE | PREFIXED).values())), F.lit(False))
+    joined = docs.filter(candidate).join(live, same, "left").select(*(masked.alias(c) if c == text_column else docs[c] for c in docs.columns))
+    return joined.unionByName(docs.filter(~candidate))
