@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.keys import distinct_events
 from ..operators.sampling import bootstrap_sets
 from ..operators.wide import stack_rows
+from ..scratch import saved
 from .bias import TagModel, fit_tag_model, predictions, with_effects, with_tag_inputs
 
 # Penalties searched for the shrunken item and tag terms: 0 to 5 by 0.25.
@@ -100,8 +100,31 @@ def compare_models(train: DataFrame, movies: DataFrame, test: DataFrame,
         (REGULARIZED_USER_TAG_EFFECT, best)])
 
 
-def scored_events(feed: DataFrame) -> DataFrame:
-    return distinct_events(feed)
+def method_predictions(train: DataFrame, movies: DataFrame, test: DataFrame,
+                       item_lambda: float = 2.0, grid: list[float] = LAMBDA_GRID) -> DataFrame:
+    """What each of the six predictors of ``compare_models`` says of every test row that it scores.
+
+    Returns method, event_id, rating, prediction and n_i, the training rows of the event's movie.
+    """
+    rows = saved(scoreable(test, fit_tag_model(train, movies)))
+    best = best_of_curve(tag_lambda_curve(rows, grid)).first()
+    methods = {
+        GLOBAL_MEAN: predictions(rows, "global_mean"), ITEM_EFFECT: predictions(rows, "item"),
+        ITEM_USER_EFFECT: predictions(rows, "item_user"),
+        REGULARIZED_ITEM_EFFECT: predictions(rows, "regularized_item", item_lambda),
+        USER_TAG_EFFECT: predictions(rows, "user_tag", 0.0),
+        REGULARIZED_USER_TAG_EFFECT: predictions(rows, "user_tag", best["lambda"] if best else 0.0)}
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("method"), p.alias("prediction")) for name, p in methods.items()]))
+    return (rows.select("event_id", "rating", "n_i", each.alias("m"))
+            .select("m.method", "event_id", "rating", "m.prediction", "n_i"))
+
+
+def error_by_popularity(predicted: DataFrame) -> DataFrame:
+    """``(method, band, n_scored, rmse)`` of rows from ``method_predictions``; band b holds the movies
+    with 10^b to 10^(b+1) - 1 training rows."""
+    band = F.length(F.col("n_i").cast("string")) - 1
+    return (predicted.groupBy("method", band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(squared_error(F.col("prediction")))).alias("rmse")))
 
 
 def tune_tag_lambda(train: DataFrame, movies: DataFrame, test: DataFrame,
@@ -149,4 +172,4 @@ def rmse_table(df: DataFrame, pred_col: str = "prediction") -> DataFrame:
 
 __all__ = ["LAMBDA_GRID", "compare_models", "tag_lambda_curve", "item_lambda_curve",
            "best_of_curve", "bootstrap_item_lambda_curve", "scoreable", "with_effects",
-           "rmse_table", "tune_tag_lambda", "rmse_of"]
+           "rmse_table", "tune_tag_lambda", "rmse_of", "method_predictions", "error_by_popularity"]

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..models import bias
+from ..models import backtest, bias
 from ..models import evaluation as ev
-from ..operators import keys, sampling
+from ..operators import keys, results, sampling
 from ..operators.ranking import top_k_with_ties
 from ..operators.wide import RATING_COLUMNS
-from ..session import work_dir
+from ..session import job_dir, work_dir
 from ..sources.tables import RatingTables
 from .sampling import BOOTSTRAP_FRACTION, BOOTSTRAP_REPLICATES, HOLDOUT_FRACTION, INNER_SEED, OUTER_SEED
 
@@ -184,6 +184,28 @@ def worst_miss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.ratings().join(users, "user_id", "left_semi").select(*RATING_COLUMNS)
 
 
+def _method_predictions(t: RatingTables) -> DataFrame:
+    return ev.method_predictions(_train(t), t.movies(), _events(t), ITEM_LAMBDA)
+
+
+def error_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each predictor's error by how often a movie was rated, which shows where shrinking and user
+    effects help."""
+    return ev.error_by_popularity(_method_predictions(RatingTables(spark, data_dir)))
+
+
+def record_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every predictor's predictions, stored beside its score, so that questions about errors need no
+    refit. Running the job again replaces them."""
+    t = RatingTables(spark, data_dir)
+    return results.record_predictions(_method_predictions(t), job_dir(spark, "predictions", t.path("ratings")))
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's ratings scored by the movie and user effect model of all earlier years."""
+    return backtest.yearly_backtest(RatingTables(spark, data_dir).ratings())
+
+
 # Reference SQL --------------------------------------------------------------
 
 _BASE_SQL = """
@@ -282,3 +304,34 @@ err AS (SELECT user_id, rating - prediction AS error FROM pred WHERE rating IS N
 SELECT r.user_id, r.movie_id, r.rating, r.rated_at FROM ratings r
 WHERE r.user_id IN (SELECT user_id FROM err WHERE error = (SELECT max(error) FROM err))
 """
+
+ERROR_BY_POPULARITY_SQL = f"""WITH {_BASE_SQL}, {_GRID_SQL}, {_TAG_PRED_SQL},
+s AS (SELECT e.event_id, e.rating, bi.b_i, bi.n_i, bi.s_i, bu.b_u, (SELECT mu FROM mu) AS mu
+      FROM e JOIN bi ON e.movie_id = bi.movie_id JOIN bu ON e.user_id = bu.user_id WHERE e.rating IS NOT NULL),
+best AS (SELECT "lambda" FROM ({TUNE_TAG_LAMBDA_SQL}) WHERE rmse IS NOT NULL ORDER BY round(rmse, 9), "lambda" LIMIT 1),
+m AS (SELECT 'global mean' AS method, n_i, rating - mu AS error FROM s
+      UNION ALL SELECT 'item effect', n_i, rating - mu - b_i FROM s
+      UNION ALL SELECT 'item + user effect', n_i, rating - mu - b_i - b_u FROM s
+      UNION ALL SELECT 'regularized item effect', n_i, rating - mu - (s_i - n_i * mu) / (n_i + 2) FROM s
+      UNION ALL SELECT 'user tag effect', n_i, s.rating - p.prediction FROM s JOIN pred p ON p.event_id = s.event_id
+                WHERE p."lambda" = 0
+      UNION ALL SELECT 'regularized user tag effect', n_i, s.rating - p.prediction FROM s JOIN pred p ON p.event_id = s.event_id
+                WHERE p."lambda" = (SELECT "lambda" FROM best))
+SELECT method, floor(log10(n_i) + 1e-12)::INT AS band, count(*) AS n_scored, sqrt(avg(error ^ 2)) AS rmse FROM m GROUP BY ALL
+"""
+
+YEARLY_BACKTEST_SQL = """
+WITH r AS (SELECT user_id, movie_id, rating, year(rated_at) AS y FROM ratings
+           WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL),
+ys AS (SELECT y AS fy, count(*) AS n_rows FROM r GROUP BY y),
+t AS (SELECT ys.fy, r.* FROM r JOIN ys ON r.y < ys.fy),
+mu AS (SELECT fy, avg(rating) AS mu, count(*) AS n_train FROM t GROUP BY fy),
+bi AS (SELECT fy, movie_id, avg(rating - mu) AS b_i FROM t JOIN mu USING (fy) GROUP BY fy, movie_id),
+bu AS (SELECT fy, user_id, avg(rating - mu - b_i) AS b_u FROM t JOIN mu USING (fy) JOIN bi USING (fy, movie_id)
+       GROUP BY fy, user_id),
+s AS (SELECT r.y AS fy, count(*) AS n_scored, sqrt(avg((rating - mu - b_i - b_u) ^ 2)) AS rmse
+      FROM r JOIN mu ON mu.fy = r.y JOIN bi ON bi.fy = r.y AND bi.movie_id = r.movie_id
+      JOIN bu ON bu.fy = r.y AND bu.user_id = r.user_id GROUP BY r.y)
+SELECT ys.fy AS "year", n_rows, coalesce(n_train, 0) AS n_train, coalesce(n_scored, 0) AS n_scored, rmse
+FROM ys LEFT JOIN mu USING (fy) LEFT JOIN s USING (fy)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.models import bias
 from ratingkit.models import evaluation as ev
+from ratingkit.operators.results import record_predictions
 
 MOVIES = [(10, "Ten (2001)", "A|B"), (20, "Twenty (2002)", "A"), (30, "Thirty (2003)", "B|C"),
           (40, "Forty (2004)", "(no genres listed)")]
@@ -101,3 +102,16 @@ def test_best_of_curve_ties_take_smallest_lambda(spark):
                                   "lambda double, rmse double")
     best = ev.best_of_curve(curve).collect()[0]
     assert best["lambda"] == 0.5 and not math.isnan(best["rmse"])
+
+
+def test_recorded_predictions_are_replaced(spark, frames, tmp_path):
+    train, movies, test = frames
+    predicted = ev.method_predictions(train, movies, test)
+    first = sorted(map(tuple, record_predictions(predicted, str(tmp_path)).collect()))
+    assert len(first) == 6 * len(TEST)
+    only = predicted.filter("method = 'item effect'").withColumn("prediction", F.lit(1.0))
+    again = sorted(map(tuple, record_predictions(only, str(tmp_path)).collect()))
+    assert again == [(m, e, r, 1.0 if m == "item effect" else p) for m, e, r, p in first]
+    scores = {r["method"]: r["rmse"] for r in spark.read.parquet(str(tmp_path / "scores")).collect()}
+    assert scores["item + user effect"] == pytest.approx(EXPECTED_RMSE["item_user"], abs=1e-6)
+    assert scores["item effect"] == pytest.approx(math.sqrt(sum((r - 1) ** 2 for *_, r in TEST) / len(TEST)))
