@@ -7,7 +7,8 @@ linked documents form components. The steps:
    band of minima, and a packed signature of each minimum's lowest bits. Documents with the same set
    are represented by one of them.
 2. Representatives that share a band key are candidates. A key's smallest member is its centre, and
-   a centre's star holds all members of its keys, so any two candidates meet in a star.
+   a centre's star holds all members of its keys, so any two candidates meet in a star. A star
+   that lies wholly within another is left out.
 3. Inside a star, the share of equal bits, corrected for chance agreement, estimates each pair's
    similarity. Pairs that may reach the threshold are confirmed on full shingle sets. A star too
    large for one task is dealt into blocks, and each pair of blocks is compared in a task of its own.
@@ -137,6 +138,16 @@ def links_within(ids: np.ndarray, texts: pd.Series, how: MinHash) -> list[tuple[
     return [(int(ids[k]), int(ids[p])) for k, p in enumerate(parents) if ids[k] != ids[p]]
 
 
+def without_inner_stars(stars: DataFrame) -> DataFrame:
+    """Leave out each star whose members all stand in the star with the least centre that its own centre
+    belongs to. That centre is smaller, so of nested stars the outermost one always stays."""
+    outer = saved(stars.filter("centre <> node").groupBy(F.col("node").alias("centre")).agg(F.min("centre").alias("outer")))
+    outside = (stars.join(outer, "centre")
+               .join(stars.select(F.col("centre").alias("outer"), "node"), ["outer", "node"], "left_anti")
+               .select("centre").distinct())
+    return stars.join(saved(outer.join(outside, "centre", "left_anti").select("centre")), "centre", "left_anti")
+
+
 def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per document: id, n_shingles, component_id (the smallest id it can reach over links,
@@ -153,13 +164,13 @@ def near_duplicates(docs: DataFrame, how: MinHash = MinHash(), id_column: str =
     banded = sets.select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = saved(banded.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n"))
                    .filter("n > 1").select("band", "centre"))
-    stars = saved(banded.join(shared, "band").select("centre", "node", "n_shingles").distinct())
+    stars = saved(without_inner_stars(saved(banded.join(shared, "band").select("centre", "node", "n_shingles").distinct())))
     blocks = saved(stars.groupBy("centre").agg(F.greatest(
         F.ceil(F.count("*") / how.block_rows), F.ceil(F.sum("n_shingles") / how.block_shingles)).alias("n_blocks")))
     own = F.pmod(F.xxhash64("node"), "n_blocks")
-    dealt = (stars.join(blocks, "centre").withColumn("own", own)
-             .select("centre", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
-             .select("centre", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    dealt = saved(stars.join(blocks, "centre").withColumn("own", own)
+                  .select("centre", "node", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)).alias("other"))
+                  .select("centre", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
     texts = docs.select(F.col(id_column).cast("long").alias("node"), F.col(text_column).alias("text"))
 
     def confirm(block: pd.DataFrame) -> pd.DataFrame:

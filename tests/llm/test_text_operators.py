@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ratingkit.llm import chat, decontamination, packing, page_text, personal_data, quality, secret_scan, token_counts, vector_search
-from ratingkit.llm.near_duplicates import MinHash, near_duplicates
+from ratingkit.llm.near_duplicates import MinHash, near_duplicates, without_inner_stars
 
 WORD_TOKENS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_TOKENS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -56,6 +56,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_stars_within_others_are_left_out(spark):
+    stars = {1: {1, 2, 3, 4}, 2: {2, 3}, 3: {3, 4, 5}, 4: {4, 5}, 6: {6, 7}}
+    rows = spark.createDataFrame([(c, n) for c, nodes in stars.items() for n in nodes], "centre long, node long")
+    kept = {(r.centre, r.node) for r in without_inner_stars(rows).collect()}
+    assert {c for c, _ in kept} == {1, 3, 4, 6}  # 4 is compared with the least star that holds it, 1, only
+    assert kept == {(c, n) for c in (1, 3, 4, 6) for n in stars[c]}
+
+
 def test_packed_sequences_give_the_documents_back(spark):
     docs = odd_docs(spark)
     packed = packing.pack(packing.token_pieces(docs, WORD_TOKENS, keep_ids=True)).collect()
