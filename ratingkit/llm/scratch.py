@@ -12,7 +12,7 @@ from ratingkit.scratch import saved
 __all__ = ["saved", "small_batches"]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``limit`` bytes of one text column,
     or a single row where that is longer.
 
