@@ -53,9 +53,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         if end - start >= width:
             yield np.unique(whole[start:end - width + 1])
         elif end > start:
-            short = np.uint64(end - start)
+            short = np.array([end - start], np.uint64)
             for word in words[start:end]:
                 short = np.bitwise_xor(short * _ODD, word)
-            yield mix(np.array([short]))
+            yield mix(short)
         else:
             yield np.zeros(0, np.uint64)
