@@ -50,8 +50,8 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         s["start"].alias("start"), (F.array_position(F.lit(KINDS), s["kind"]).cast("int")).alias("rank"), s["kind"].alias("kind"),
         s["end"].alias("end"), F.sha2(_secret(s), 256).alias("hash"))))
     rows = saved(with_matches(narrow, "text", BASE | PREFIXED)
-                 .select("doc_id", "text_hash", "owner", "repository", ranked.cast(SCAN).alias("found")))
-    rows = rows.withColumn("slot", F.monotonically_increasing_id())
+                 .select("doc_id", "text_hash", "owner", "repository", ranked.cast(SCAN).alias("found"),
+                         F.monotonically_increasing_id().alias("slot")))  # stored, as a later read may number rows anew
     held = saved(rows.filter(F.size("found") > 0).select("slot", "owner", "repository", F.explode("found").alias("s")))
     by_hash = F.col("s.hash").alias("hash")
     spread = saved(held.groupBy(by_hash).agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories")))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
@@ -160,6 +161,25 @@ def test_personal_data_and_secrets_have_exact_positions(spark):
     assert masked[len(ODD)] == re.sub("token = 'abcdef12", "[SECRET]", text) and masked[1] is None
 
 
+@contextmanager
+def read_whole(spark):
+    """Read tables in one partition, as a cluster with fewer cores would."""
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_credentials_stay_with_their_rows_when_cores_change(spark):
+    # Made-up credentials.
+    rows = [(k, f"secret: only-mine-{k}" + " and more" * (k % 7), f"owner{k}") for k in range(64)]
+    scan = secret_scan.secrets(spark.createDataFrame(rows, DOCS).repartition(8))
+    with read_whole(spark):
+        found = {r.doc_id: [s.hash for s in r.secrets] for r in scan.collect()}
+    assert found == {k: [hashlib.sha256(f"only-mine-{k}".encode()).hexdigest()] for k in range(64)}
+
+
 def test_copied_credentials_are_examples(spark):
     # Made-up credentials: one that many owners copied, and one with a single owner.
     rows = [(k, "secret: copied-everywhere", f"owner{k}") for k in range(5)] + [(9, "secret: only-mine", "owner9")]
