@@ -1,8 +1,9 @@
 """Credentials in text, judged by who else has them.
 
-Candidates are found by format. A credential that many repositories or owners hold is an example that
-was copied from documentation; one that stays with a single owner looks live. So every candidate's
-value is hashed and counted over the whole corpus, by distinct owners and repositories.
+Candidates are found by format. A credential that several owners hold is an example that was copied
+from documentation; one that stays with a single owner looks live, however often that owner repeats
+it. So every candidate's value is hashed and counted over the whole corpus, by distinct owners and,
+where they are known, repositories.
 """
 
 from __future__ import annotations
@@ -33,18 +34,20 @@ def _secret(span: Column) -> Column:
 
 
 def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner_column: str = "source",
-            repository_column: str = "doc_id", example_owners: int = 3, example_repositories: int = 20) -> DataFrame:
+            repository_column: str | None = None, example_owners: int = 3, example_repositories: int = 20) -> DataFrame:
     """One row per row of ``docs``: the id as doc_id, text_hash, and ``secrets``, an array in order of start.
 
     An element has start and end (code points, end exclusive), rank and kind, a hash of the
     credential, its distinct owners and repositories, and live: false from ``example_owners`` owners
-    or ``example_repositories`` repositories on. Null owners or repositories count as one. A null text
-    counts as empty. Other columns are ignored.
+    on, if they hold it in at least ``example_repositories`` repositories. Without a
+    ``repository_column``, repositories is null and owners decide alone. Null owners or repositories
+    count as one. A null text counts as empty. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    repository = F.coalesce(F.col(repository_column).cast("string"), F.lit("")) if repository_column else F.lit(None).cast("string")
     narrow = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"),
                          F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
-                         F.coalesce(F.col(repository_column).cast("string"), F.lit("")).alias("repository"))
+                         repository.alias("repository"))
     spans = F.filter(F.concat(*(F.col(k) for k in KINDS)), lambda s: (s["kind"] != "assign") | (F.length(_secret(s)) >= 6))
     ranked = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), (F.array_position(F.lit(KINDS), s["kind"]).cast("int")).alias("rank"), s["kind"].alias("kind"),
@@ -54,10 +57,11 @@ def secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
                          F.monotonically_increasing_id().alias("slot")))  # stored, as a later read may number rows anew
     held = saved(rows.filter(F.size("found") > 0).select("slot", "owner", "repository", F.explode("found").alias("s")))
     by_hash = F.col("s.hash").alias("hash")
-    spread = saved(held.groupBy(by_hash).agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories")))
+    repositories = F.countDistinct("repository") if repository_column else F.lit(None).cast("long")
+    spread = saved(held.groupBy(by_hash).agg(F.countDistinct("owner").alias("owners"), repositories.alias("repositories")))
+    copied = (F.col("owners") >= example_owners) & F.coalesce(F.col("repositories") >= example_repositories, F.lit(True))
     known = held.select("slot", "s", by_hash).join(spread, "hash").groupBy("slot").agg(F.sort_array(F.collect_list(F.struct(
-        "s.start", "s.rank", "s.kind", "s.end", "hash", "owners", "repositories",
-        ((F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)).alias("live")))).alias("secrets"))
+        "s.start", "s.rank", "s.kind", "s.end", "hash", "owners", "repositories", (~copied).alias("live")))).alias("secrets"))
     return (rows.select("slot", "doc_id", "text_hash").join(known, "slot", "left")
             .select("doc_id", "text_hash", F.coalesce("secrets", F.array()).alias("secrets")))
 

@@ -187,6 +187,17 @@ def test_copied_credentials_are_examples(spark):
     assert {r.doc_id for r in live if r.live} == {9}
 
 
+def test_credentials_that_one_owner_repeats_are_live(spark):
+    # Made-up credentials: one in 30 texts of a single owner, and one in 30 texts of three owners.
+    rows = [(k, "secret: mine-repeated", "owner") for k in range(30)] + [(k, "secret: copied-often", f"owner{k % 3}") for k in range(30, 60)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for more in ({}, {"repository_column": "doc_id", "example_repositories": 10}):
+        found = secret_scan.secrets(docs, **more)
+        assert {r.doc_id for r in secret_scan.summary(found).filter("n_live = 1").collect()} == set(range(30))
+    masked = secret_scan.without_live_secrets(docs, secret_scan.secrets(docs))
+    assert masked.filter("text = '[SECRET]'").count() == 30
+
+
 def test_conversations_can_be_read_back(spark):
     # Made-up turns, some with the control strings of templates.
     rows = [(1, 0, "system", "be brief"), *((1, k, "user" if k % 2 else "assistant", f"turn {k} " * 20) for k in range(1, 12)),
