@@ -75,10 +75,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     whole = F.transform(F.col(vector_column), lambda x: F.floor(x.cast("double") * scale).cast("double"))
     finite = F.forall(F.col(vector_column), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = saved(vectors.filter(F.col(id_column).isNotNull() & (F.size(vector_column) > 0) & finite)
-                   .select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")))
+                   .select(F.col(id_column).cast("long").alias("id"), whole.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"),
+                           F.xxhash64(F.monotonically_increasing_id()).alias("slot")))  # stored, so that no vector changes its shard
     rows, asked = usable.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = rows // SHARD_ROWS + 1, asked // QUERY_ROWS + 1
-    numbered = usable.withColumn("length", F.size("vector")).withColumn("slot", F.xxhash64(F.monotonically_increasing_id()))
+    numbered = usable.withColumn("length", F.size("vector"))
     stored = numbered.select("id", "vector", "length", F.pmod("slot", F.lit(shards)).alias("shard"))
     queries = saved(numbered.filter("asks").dropDuplicates(["id"])
                     .select("id", "vector", "length", F.pmod("slot", F.lit(blocks)).alias("block")))

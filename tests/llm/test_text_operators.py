@@ -225,6 +225,9 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         want += [(q, rank, i, int(scores[i])) for rank, i in enumerate(best, 1)]
     assert sorted(map(tuple, vector_search.top_inner_products(frame, F.col("vec_id") % 50 == 0).collect())) == want
+    found = vector_search.top_inner_products(frame.repartition(8), F.col("vec_id") % 50 == 0)
+    with read_whole(spark):  # after the first shard was searched
+        assert sorted(map(tuple, found.collect())) == want
 
 
 def test_main_text_of_pages(spark):
