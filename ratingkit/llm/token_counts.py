@@ -20,6 +20,10 @@ from ratingkit.llm.scratch import small_batches
 from ratingkit.llm.tokens import Encoded, word_encoder, words_with_spaces
 
 
+# Code points from which a word is no longer tried at every place.
+LONG_WORD = 100
+
+
 class PrefixCounts:
     """Token counts at the end of every word of a batch of texts."""
 
@@ -45,12 +49,45 @@ class PrefixCounts:
         chars = self.chars[ends] - self.chars[first]
         cut = np.flatnonzero(ends < last)
         words = self.words.take(pa.array(ends[cut])).to_pylist()
-        known = self.inside([w[:k] for w in words for k in range(1, len(w))])
+        known = self.inside([w[:k] for w in words if len(w) < LONG_WORD for k in range(1, len(w))])
         for row, word in zip(cut, words, strict=True):
-            room = limit - (self.tokens[ends[row]] - self.tokens[first[row]])
-            chars[row] += max((k for k in range(1, len(word)) if known[word[:k]] <= room), default=0)
+            room = int(limit - (self.tokens[ends[row]] - self.tokens[first[row]]))
+            if len(word) < LONG_WORD:
+                chars[row] += max((k for k in range(1, len(word)) if known[word[:k]] <= room), default=0)
+            else:
+                chars[row] += self.long_prefix(word, room)
         return chars
 
+    def long_prefix(self, word: str, room: int) -> int:
+        """Code points of the longest prefix of at most ``room`` tokens of a long word, such as a text
+        in a script without spaces.
+
+        A prefix that fits still fits without its last token. So the search ends at the first stretch
+        as long as the longest token in which no prefix fits. It begins where the word's own tokens
+        fill the room, and encodes only what follows the last piece that the tokenizer cuts off before.
+        """
+        reach = self.encoder.longest
+        whole = self.encoder.tokenizer.encode(word[:(room + 1) * reach], add_special_tokens=False)
+        places, pieces = whole.offsets, whole.word_ids
+        start, before = 0, 0
+        for k in range(min(room, len(places) - 1), 0, -1):
+            at = places[k][0]
+            if pieces[k] != pieces[k - 1] and places[k - 1][1] == at and not (word[at - 1].isspace() or word[at].isspace()):
+                start, before = at, k
+                break
+
+        def last_fit(ends: range) -> int:
+            known = self.inside([word[start:k] for k in ends])
+            return max((k for k in ends if before + known[word[start:k]] <= room), default=0)
+
+        best = start
+        guess = places[room][0] if room < len(places) else 0
+        if guess > start:
+            best = last_fit(range(guess, guess + 1)) or start
+        while further := last_fit(range(best + 1, min(best + reach, len(word) - 1) + 1)):
+            best = further
+        return best
+
     def every_prefix(self) -> list[np.ndarray]:
         """For each text, the tokens of its first 1, 2, ... code points."""
         words = self.words.to_pylist()

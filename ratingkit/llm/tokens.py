@@ -88,10 +88,12 @@ class WordEncoder:
     """
 
     REMEMBERED = 200_000
+    REMEMBERED_CHARS = 100
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _byte_letters()
         self.known: dict[str, list[int]] = {}
+        self.longest = max(map(len, tokenizer.get_vocab()), default=1)  # bytes of a token
 
     def encode(self, words: list[str]) -> list[list[int]]:
         ids, others = [], []
@@ -101,7 +103,7 @@ class WordEncoder:
                 letters = word[1:] if word[:1] == " " else word
                 if letters.isalpha() and letters.islower() and max(letters) < "\u0250":
                     found = [t.id for t in self.model.tokenize(word.translate(self.letters))]
-                    if len(self.known) < self.REMEMBERED:
+                    if len(self.known) < self.REMEMBERED and len(word) <= self.REMEMBERED_CHARS:
                         self.known[word] = found
                 else:
                     others.append(k)

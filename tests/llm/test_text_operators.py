@@ -7,6 +7,7 @@ import re
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -107,6 +108,19 @@ def test_token_counts_of_prefixes(spark):
         assert r.tokens == [count(ODD[r.doc_id][:k + 1]) for k in range(len(ODD[r.doc_id]))]
 
 
+def test_token_limit_inside_long_words():
+    draw = random.Random(4)
+    letters = ["日本語中文的是不了人我在有他这", "abcXYZ019+/", "x", "x-", "ก็ไม่ได้", "é'redst,.\n"]
+    words = ["".join(draw.choices(chars + more, k=400)) for chars in letters for more in ("", "。")]
+    for limit in (1, 7, 60):
+        counts = token_counts.PrefixCounts(pa.array(words), BYTE_TOKENS)
+        for word, found in zip(words, counts.longest_prefixes(limit), strict=True):
+            known = counts.inside([word[:k] for k in range(1, len(word) + 1)])
+            assert found == max((k for k in range(1, len(word) + 1) if known[word[:k]] <= limit), default=0)
+    endless = pa.array(["".join(draw.choices(letters[0], k=1_000_000))])
+    assert 300 < token_counts.PrefixCounts(endless, BYTE_TOKENS).longest_prefixes(1024)[0] < 1025
+
+
 def test_quality_of_held_out_texts(spark):
     draw = random.Random(5)
     good = [" ".join(draw.choices(["this", "Text", "reads", "well,", "mostly."], k=40)) for _ in range(60)]
