@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from ratingkit.llm import chat, decontamination, packing, page_text, personal_data, quality, secret_scan, token_counts, vector_search
 from ratingkit.llm.near_duplicates import MinHash, near_duplicates, without_inner_stars
+from ratingkit.llm.page_tree import PageTree
 
 WORD_TOKENS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_TOKENS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -244,6 +245,17 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
         assert sorted(map(tuple, found.collect())) == want
 
 
+@pytest.mark.parametrize("html, shown", [
+    ("<html><head><title>T</title><article><p>One</article>", ["One"]),
+    ("<head><meta charset=utf-8><title>T</title>One<p>Two", ["One", "Two"]),
+    ("<head><title>T</title><script>x()</script></head><body><p>One", ["One"]),
+    *((f"<div><{tag}><div>x</div>y</div><p>One</p>", ["One"]) for tag in ("button", "object", "video", "select")),
+    ("<div><svg><g/><path d=''/></svg>One<button><p>x</button>Two</div>", ["OneTwo"]),
+])
+def test_text_after_elements_left_open_is_kept(html, shown):
+    assert [node.text for node in PageTree(html).nodes if node.text] == shown
+
+
 def test_main_text_of_pages(spark):
     model = page_text.fit_extractor(spark, pages=200, trees=10)
     html = ("<body><nav><a href=/>Home</a></nav><div class='article-body'><h1>A &amp; B</h1><p>First  part of the text, with words.<p>Second part."
