@@ -70,18 +70,28 @@ class Conversation:
     system: Turn | None = None
     fresh: list[Turn] = field(default_factory=list)
     past: deque[Turn] = field(default_factory=deque)
+    repeats_system: bool = True
 
     def add(self, turn: Turn) -> Iterator[tuple]:
         context = sum(t.tokens for t in self.context())
         if self.fresh and self.total + turn.tokens - self.begun > self.budget - context:
             yield self.close()
+        if not self.fresh:
+            self.make_room(turn)
         if not self.total and turn.role == "system":
             self.system = turn
         self.fresh.append(turn)
         self.total += turn.tokens
 
+    def make_room(self, turn: Turn) -> None:
+        """Repeat less before a window's first new turn if the window would exceed the budget: the
+        oldest history goes first, the system turn last."""
+        while self.past and sum(t.tokens for t in self.context()) + turn.tokens > self.budget:
+            self.past.popleft()
+        self.repeats_system = sum(t.tokens for t in self.context()) + turn.tokens <= self.budget
+
     def context(self) -> list[Turn]:
-        return ([self.system] if self.system and self.window else []) + list(self.past)
+        return ([self.system] if self.system and self.window and self.repeats_system else []) + list(self.past)
 
     def close(self) -> tuple:
         repeated, start, targets = self.context(), 0, []
@@ -94,7 +104,7 @@ class Conversation:
         self.past.extend(t for t in self.fresh if t is not self.system)
         while sum(t.tokens for t in self.past) > self.history:
             self.past.popleft()
-        self.fresh, self.begun, self.window = [], self.total, self.window + 1
+        self.fresh, self.begun, self.window, self.repeats_system = [], self.total, self.window + 1, True
         return row
 
 
@@ -104,7 +114,8 @@ def chat_windows(turns: DataFrame, tokenizer: str, budget: int = 2048, history:
     Returns conv_id, window (from 0), text, targets (spans of the text to learn, code points, end
     exclusive), n_tokens and n_repeated, the number of turns at the start that an earlier window has.
     ``budget`` limits a window's tokens, of which ``history`` may go to repeated turns besides the
-    system turn. A turn that is longer than the budget is kept whole in a window of its own.
+    system turn. Before a long turn less is repeated, so that the window keeps to the budget. A turn that
+    is longer than the budget is kept whole in a window of its own.
 
     Null roles and texts count as empty, rows without a conv_id form one conversation, and turns with
     the same number follow each other by role and text. The windows of a conversation are neighbouring

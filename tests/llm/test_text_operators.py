@@ -229,6 +229,15 @@ def test_conversations_can_be_read_back(spark):
         assert (read[conv].loss_chars, read[conv].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_windows_with_long_turns_keep_to_the_budget():
+    sizes = [20, 50, 60, 190, 10, 170, 300, 5]
+    talk, windows = chat.Conversation(1, budget=200, history=60), []
+    for k, size in enumerate(sizes):
+        windows += talk.add(chat.Turn("user" if k else "system", f"{k};", size))
+    windows.append(talk.close())
+    assert [(w[2], w[4]) for w in windows] == [("0;1;2;", 130), ("3;4;", 200), ("0;4;5;", 200), ("6;", 300), ("0;7;", 25)]
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     vectors = np.random.default_rng(2).normal(size=(300, 8)).round(1)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (901, [1.0, None]), (902, [float("nan")] * 8), (None, [9.0] * 8)]
