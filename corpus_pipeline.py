@@ -22,12 +22,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, by runs of five words: the one with the smallest id.
-    Of rows that repeat an id, one stays."""
+    Of rows that repeat both an id and its text, one stays; rows without an id all stay."""
     groups = saved(near_duplicates(docs, MinHash()))
     copies = saved(groups.filter("not kept").select(F.col("doc_id").alias("copy_id")).distinct())
     rows = docs.join(copies, docs["doc_id"] == F.col("copy_id"), "left_anti")
-    repeated = groups.filter("kept").groupBy("doc_id").count().filter("count > 1").head(1)
-    return rows.dropDuplicates(["doc_id"]) if repeated else rows
+    repeated = groups.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1").head(1)
+    if not repeated:
+        return rows
+    return rows.filter("doc_id is not null").dropDuplicates(["doc_id", "text"]).unionByName(rows.filter("doc_id is null"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ratingkit.llm import chat, decontamination, packing, page_text, personal_data, quality, secret_scan, token_counts, vector_search
 from ratingkit.llm.near_duplicates import MinHash, near_duplicates, without_inner_stars
 from ratingkit.llm.page_tree import PageTree
@@ -59,6 +60,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_without_own_ids_are_kept(spark):
+    texts = [" ".join(f"{letter}{k}" for k in range(20)) for letter in "abcdef"]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (6, texts[4]), (7, texts[4])]
+    for some in (rows, rows[:2]):
+        docs = spark.createDataFrame([(i, t, "s") for i, t in some], DOCS)
+        kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+        assert sorted(r.text for r in kept) == sorted({t for _, t in some})
+
+
 def test_stars_within_others_are_left_out(spark):
     stars = {1: {1, 2, 3, 4}, 2: {2, 3}, 3: {3, 4, 5}, 4: {4, 5}, 6: {6, 7}}
     rows = spark.createDataFrame([(c, n) for c, nodes in stars.items() for n in nodes], "centre long, node long")
