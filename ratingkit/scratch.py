@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from .session import work_dir
 
 _folders: dict[str, str] = {}
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _folder(spark: SparkSession) -> str:
@@ -35,4 +37,12 @@ def saved(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = f"{_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    back = spark.read.schema(frame.schema).parquet(path)
+    _paths[back] = path
+    return back
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete tables that ``saved`` returned and that no later step reads."""
+    for frame in frames:
+        _remove(frame.sparkSession, _paths.pop(frame))
