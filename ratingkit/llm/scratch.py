@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ratingkit.scratch import saved
+from ratingkit.scratch import discard, saved
 
-__all__ = ["saved", "small_batches"]
+__all__ = ["discard", "saved", "small_batches"]
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
