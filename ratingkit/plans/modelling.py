@@ -208,7 +208,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL --------------------------------------------------------------
 
-_BASE_SQL = """
+BASE_SQL = """
 t AS (SELECT * FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL),
 e AS (SELECT DISTINCT * FROM rating_feed),
 mu AS (SELECT avg(rating) AS mu FROM t),
@@ -225,29 +225,29 @@ uts AS (SELECT res.user_id, mt.tag, count(*) AS n, sum(res.residual) AS s
         FROM res JOIN mt ON res.movie_id = mt.movie_id GROUP BY res.user_id, mt.tag)
 """
 
-PREDICT_GLOBAL_MEAN_SQL = f"WITH {_BASE_SQL} SELECT event_id, (SELECT mu FROM mu) AS prediction FROM e"
+PREDICT_GLOBAL_MEAN_SQL = f"WITH {BASE_SQL} SELECT event_id, (SELECT mu FROM mu) AS prediction FROM e"
 
-PREDICT_ITEM_BIAS_SQL = f"""WITH {_BASE_SQL}
+PREDICT_ITEM_BIAS_SQL = f"""WITH {BASE_SQL}
 SELECT e.event_id, (SELECT mu FROM mu) + bi.b_i AS prediction FROM e LEFT JOIN bi ON e.movie_id = bi.movie_id
 """
 
-PREDICT_REGULARIZED_ITEM_BIAS_SQL = f"""WITH {_BASE_SQL}
+PREDICT_REGULARIZED_ITEM_BIAS_SQL = f"""WITH {BASE_SQL}
 SELECT e.event_id, (SELECT mu FROM mu) + (bi.s_i - bi.n_i * (SELECT mu FROM mu)) / (bi.n_i + 2) AS prediction
 FROM e LEFT JOIN bi ON e.movie_id = bi.movie_id
 """
 
-PREDICT_ITEM_USER_BIAS_SQL = f"""WITH {_BASE_SQL}
+PREDICT_ITEM_USER_BIAS_SQL = f"""WITH {BASE_SQL}
 SELECT e.event_id, (SELECT mu FROM mu) + bi.b_i + bu.b_u AS prediction
 FROM e LEFT JOIN bi ON e.movie_id = bi.movie_id LEFT JOIN bu ON e.user_id = bu.user_id
 """
 
-ITEM_EFFECTS_SQL = f"WITH {_BASE_SQL} SELECT movie_id, n_i, b_i, (SELECT mu FROM mu) AS mu FROM bi"
+ITEM_EFFECTS_SQL = f"WITH {BASE_SQL} SELECT movie_id, n_i, b_i, (SELECT mu FROM mu) AS mu FROM bi"
 
-USER_EFFECTS_SQL = f"WITH {_BASE_SQL} SELECT user_id, n_u, b_u FROM bu"
+USER_EFFECTS_SQL = f"WITH {BASE_SQL} SELECT user_id, n_u, b_u FROM bu"
 
-BIAS_RESIDUALS_SQL = f"WITH {_BASE_SQL} SELECT user_id, movie_id, rating, rated_at, residual FROM res"
+BIAS_RESIDUALS_SQL = f"WITH {BASE_SQL} SELECT user_id, movie_id, rating, rated_at, residual FROM res"
 
-USER_TAG_EFFECTS_SQL = f"WITH {_BASE_SQL} SELECT user_id, tag, n, s / (n + 0) AS effect FROM uts"
+USER_TAG_EFFECTS_SQL = f"WITH {BASE_SQL} SELECT user_id, tag, n, s / (n + 0) AS effect FROM uts"
 
 # The tag term in dense form: every (event, tag of its movie) pair, with the
 # user's effect for that tag or 0, averaged over all the movie's tags.
@@ -263,13 +263,13 @@ pred AS (SELECT e.event_id, e.user_id, e.rating, bg.l AS "lambda",
          JOIN bg ON bg.event_id = e.event_id)
 """
 
-PREDICT_USER_TAG_BIAS_SQL = f"""WITH {_BASE_SQL}, lam AS (SELECT 0.0::DOUBLE AS l), {_TAG_PRED_SQL}
+PREDICT_USER_TAG_BIAS_SQL = f"""WITH {BASE_SQL}, lam AS (SELECT 0.0::DOUBLE AS l), {_TAG_PRED_SQL}
 SELECT event_id, prediction FROM pred
 """
 
 _GRID_SQL = "lam AS (SELECT (i * 0.25)::DOUBLE AS l FROM range(0, 21) r(i))"
 
-TUNE_TAG_LAMBDA_SQL = f"""WITH {_BASE_SQL}, {_GRID_SQL}, {_TAG_PRED_SQL}
+TUNE_TAG_LAMBDA_SQL = f"""WITH {BASE_SQL}, {_GRID_SQL}, {_TAG_PRED_SQL}
 SELECT "lambda", sqrt(avg((rating - prediction) ^ 2)) AS rmse FROM pred
 WHERE rating IS NOT NULL AND prediction IS NOT NULL GROUP BY "lambda"
 """
@@ -278,14 +278,14 @@ BEST_TAG_LAMBDA_SQL = f"""WITH curve AS ({TUNE_TAG_LAMBDA_SQL})
 SELECT "lambda", rmse FROM curve WHERE rmse IS NOT NULL ORDER BY round(rmse, 9), "lambda" LIMIT 1
 """
 
-ITEM_LAMBDA_CURVE_SQL = f"""WITH {_BASE_SQL}, {_GRID_SQL}
+ITEM_LAMBDA_CURVE_SQL = f"""WITH {BASE_SQL}, {_GRID_SQL}
 SELECT lam.l AS "lambda",
        sqrt(avg((e.rating - ((SELECT mu FROM mu) + (bi.s_i - bi.n_i * (SELECT mu FROM mu)) / (bi.n_i + lam.l))) ^ 2)) AS rmse
 FROM e JOIN bi ON e.movie_id = bi.movie_id JOIN bu ON e.user_id = bu.user_id CROSS JOIN lam
 WHERE e.rating IS NOT NULL GROUP BY lam.l
 """
 
-COMPARE_MODELS_SQL = f"""WITH {_BASE_SQL}, {_GRID_SQL}, {_TAG_PRED_SQL},
+COMPARE_MODELS_SQL = f"""WITH {BASE_SQL}, {_GRID_SQL}, {_TAG_PRED_SQL},
 s AS (SELECT e.rating, bi.b_i, bi.n_i, bi.s_i, bu.b_u, (SELECT mu FROM mu) AS mu
       FROM e JOIN bi ON e.movie_id = bi.movie_id JOIN bu ON e.user_id = bu.user_id WHERE e.rating IS NOT NULL),
 curve AS (SELECT "lambda", sqrt(avg((rating - prediction) ^ 2)) AS rmse FROM pred
@@ -299,13 +299,13 @@ UNION ALL SELECT 'regularized user tag effect', rmse FROM (
   SELECT rmse FROM curve WHERE rmse IS NOT NULL ORDER BY round(rmse, 9), "lambda" LIMIT 1)
 """
 
-WORST_MISS_HISTORY_SQL = f"""WITH {_BASE_SQL}, lam AS (SELECT 0.0::DOUBLE AS l), {_TAG_PRED_SQL},
+WORST_MISS_HISTORY_SQL = f"""WITH {BASE_SQL}, lam AS (SELECT 0.0::DOUBLE AS l), {_TAG_PRED_SQL},
 err AS (SELECT user_id, rating - prediction AS error FROM pred WHERE rating IS NOT NULL AND prediction IS NOT NULL)
 SELECT r.user_id, r.movie_id, r.rating, r.rated_at FROM ratings r
 WHERE r.user_id IN (SELECT user_id FROM err WHERE error = (SELECT max(error) FROM err))
 """
 
-ERROR_BY_POPULARITY_SQL = f"""WITH {_BASE_SQL}, {_GRID_SQL}, {_TAG_PRED_SQL},
+ERROR_BY_POPULARITY_SQL = f"""WITH {BASE_SQL}, {_GRID_SQL}, {_TAG_PRED_SQL},
 s AS (SELECT e.event_id, e.rating, bi.b_i, bi.n_i, bi.s_i, bu.b_u, (SELECT mu FROM mu) AS mu
       FROM e JOIN bi ON e.movie_id = bi.movie_id JOIN bu ON e.user_id = bu.user_id WHERE e.rating IS NOT NULL),
 best AS (SELECT "lambda" FROM ({TUNE_TAG_LAMBDA_SQL}) WHERE rmse IS NOT NULL ORDER BY round(rmse, 9), "lambda" LIMIT 1),
