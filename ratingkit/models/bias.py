@@ -126,7 +126,7 @@ class TagModel:
 def fit_tag_model(train: DataFrame, movies: DataFrame) -> TagModel:
     effects = fit_bias(train)
     stats = user_tag_stats(residuals(train, effects), movies)
-    return TagModel(effects, user_tag_maps(stats), movie_tag_arrays(movies))
+    return TagModel(effects, saved(user_tag_maps(stats)), movie_tag_arrays(movies))
 
 
 def with_tag_inputs(df: DataFrame, model: TagModel) -> DataFrame:

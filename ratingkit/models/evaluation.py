@@ -133,8 +133,7 @@ def tune_tag_lambda(train: DataFrame, movies: DataFrame, test: DataFrame,
 
 
 def bootstrap_item_lambda_curve(train: DataFrame, n: int = 10, seed: int = 1,
-                                fraction: float = 0.1, grid: list[float] = LAMBDA_GRID,
-                                key_cols: list[str] | None = None) -> DataFrame:
+                                fraction: float = 0.1, grid: list[float] = LAMBDA_GRID) -> DataFrame:
     """``(lambda, rmse)``: mean over ``n`` bootstrap replicates of the shrunken
     item model's RMSE, fitted on each replicate's train and scored on its test.
 
@@ -144,7 +143,7 @@ def bootstrap_item_lambda_curve(train: DataFrame, n: int = 10, seed: int = 1,
     movie's squared errors at prediction ``q`` add up to
     ``T2 - 2 q T1 + q^2 T0``. The grid is applied to those sums only.
     """
-    sets = bootstrap_sets(train, n, seed, fraction, fraction, key_cols)
+    sets = bootstrap_sets(train, n, seed, fraction, fraction)
     w = F.col("weight").cast("double")
     tr = sets.filter(F.col("role") == "train")
     te = sets.filter(F.col("role") == "test")

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.sampling import holdout_report
+from ..scratch import saved
 from ..session import job_dir
+from ..sources.files import state_of
 from ..sources.release import ingest_release
 from ..sources.tables import RatingTables
 from ..sources.text import parse_catalog_lines, parse_rating_lines
+from .sampling import HOLDOUT_FRACTION, OUTER_SEED
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +42,18 @@ def catalog_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_release(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """Ingest the raw release into development and a 10% validation holdout.
 
-    A finished ingest of the same release is reused unless ``force`` is set.
+    A finished ingest is reused as long as the release's files stay the same, unless ``force`` is set.
     """
     t = RatingTables(spark, data_dir)
     out = job_dir(spark, "release", t.path("rating_lines"))
-    return ingest_release(t.rating_lines(), t.movie_lines(), out, p=0.1, seed=1, force=force)
+    source = state_of(spark, t.path("rating_lines"), t.path("movie_lines"))
+    return ingest_release(t.rating_lines(), t.movie_lines(), out, HOLDOUT_FRACTION, OUTER_SEED, source, force)
+
+
+def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the release's validation holdout came about, by rating stratum."""
+    valid = parse_rating_lines(RatingTables(spark, data_dir).rating_lines())[0]
+    return holdout_report(saved(valid), HOLDOUT_FRACTION, OUTER_SEED, key_cols=["file_name", "line_no"])
 
 
 _LINES_SQL = """

@@ -14,6 +14,7 @@ from ..models import evaluation as ev
 from ..operators import keys, results, sampling
 from ..operators.ranking import top_k_with_ties
 from ..operators.wide import RATING_COLUMNS
+from ..scratch import saved
 from ..session import job_dir, work_dir
 from ..sources.tables import RatingTables
 from .sampling import BOOTSTRAP_FRACTION, BOOTSTRAP_REPLICATES, HOLDOUT_FRACTION, INNER_SEED, OUTER_SEED
@@ -40,7 +41,7 @@ def predict_global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def _item_predictions(t: RatingTables, lam: float) -> DataFrame:
     train = _train(t)
     mu = bias.global_mean(train)
-    items = bias.item_effects(train, mu, lam)
+    items = saved(bias.item_effects(train, mu, lam))  # as a table, it lets Spark split a much-rated movie
     return _events(t).join(items, "movie_id", "left").select("event_id", (mu + F.col("b_i")).alias("prediction"))
 
 
@@ -123,13 +124,15 @@ def best_tag_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.best_of_curve(tune_tag_lambda(spark, data_dir))
 
 
+def _bootstrap_curve(t: RatingTables) -> DataFrame:
+    curve = ev.bootstrap_item_lambda_curve(_train(t), BOOTSTRAP_REPLICATES, OUTER_SEED, BOOTSTRAP_FRACTION)
+    return saved(curve)  # one row for each penalty, read twice
+
+
 def tune_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean bootstrap RMSE of the shrunken item model per penalty; ``chosen``
     marks the lowest (the smallest penalty on ties)."""
-    t = RatingTables(spark, data_dir)
-    train = keys.training_rows(t.ratings_keyed())
-    curve = ev.bootstrap_item_lambda_curve(train, BOOTSTRAP_REPLICATES, OUTER_SEED, BOOTSTRAP_FRACTION,
-                                           key_cols=["rating_key"])
+    curve = _bootstrap_curve(RatingTables(spark, data_dir))
     best = ev.best_of_curve(curve).select(F.col("lambda").alias("_best"))
     return curve.join(best, F.col("lambda") == F.col("_best"), "left").select(
         "lambda", "rmse", F.col("_best").isNotNull().alias("chosen"))
@@ -138,12 +141,9 @@ def tune_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_item_bias_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrunken item model refitted with the bootstrap-chosen penalty."""
     t = RatingTables(spark, data_dir)
-    train = keys.training_rows(t.ratings_keyed())
-    curve = ev.bootstrap_item_lambda_curve(train, BOOTSTRAP_REPLICATES, OUTER_SEED, BOOTSTRAP_FRACTION,
-                                           key_cols=["rating_key"])
-    lam = float(ev.best_of_curve(curve).collect()[0]["lambda"])
-    preds = _item_predictions(t, lam)
-    return preds.select("event_id", F.lit(lam).alias("lambda"), "prediction")
+    best = ev.best_of_curve(_bootstrap_curve(t)).first()
+    lam = float(best["lambda"]) if best else 0.0
+    return _item_predictions(t, lam).select("event_id", F.lit(lam).alias("lambda"), "prediction")
 
 
 def inner_split(spark: SparkSession, t: RatingTables) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,7 @@
 The job validates both text sources, quarantines bad lines, attaches the
 catalogue, draws a stratified validation holdout and writes the results
 under one folder. A finished ingest leaves a manifest; running again reuses
-the written tables unless a rebuild is forced.
+the written tables unless the source has changed or a rebuild is forced.
 """
 
 from __future__ import annotations
@@ -48,18 +48,22 @@ def write_manifest(spark, out_dir: str, manifest: dict) -> None:
      .write.mode("overwrite").text(release_paths(out_dir)["manifest"]))
 
 
-def finished(spark, out_dir: str) -> bool:
+def finished(spark, out_dir: str, wanted: dict) -> bool:
+    """Whether an ingest with the wanted source and settings has finished in a folder."""
     path = release_paths(out_dir)["manifest"]
     if not path_exists(spark, path):
         return False
     note = spark.read.text(path).first()
-    return bool(note and json.loads(note[0]).get("finished"))
+    return bool(note) and (wanted | {"finished": True}).items() <= json.loads(note[0]).items()
 
 
 def ingest_release(rating_lines: DataFrame, movie_lines: DataFrame, out_dir: str,
-                   p: float = 0.1, seed: int = 1, force: bool = False) -> DataFrame:
+                   p: float = 0.1, seed: int = 1, source: str = "", force: bool = False) -> DataFrame:
     """Run (or reuse) the ingest and return development and validation rows.
 
+    ``source`` names the state of the source files. A finished ingest is reused only if it had the same
+    source, fraction and seed, and never if ``force`` is set.
+
     Candidates are a stratified ``p`` of the valid ratings, drawn by a hash
     of each line's ``(file_name, line_no)``; a candidate is a validation
     row when its user and movie both occur among the other rows, otherwise
@@ -67,7 +71,8 @@ def ingest_release(rating_lines: DataFrame, movie_lines: DataFrame, out_dir: str
     """
     spark = rating_lines.sparkSession
     paths = release_paths(out_dir)
-    if not force and finished(spark, out_dir):
+    wanted = {"source": source, "fraction": p, "seed": seed}
+    if not force and finished(spark, out_dir, wanted):
         return read_release(spark, out_dir)
     # A rebuild that breaks off is then not taken for a finished ingest.
     write_manifest(spark, out_dir, {"finished": False})
@@ -94,7 +99,7 @@ def ingest_release(rating_lines: DataFrame, movie_lines: DataFrame, out_dir: str
 
     written = spark.read.parquet(paths["ratings"])
     counts = {r["split"]: r["n"] for r in written.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    manifest = {"finished": True, "fraction": p, "seed": seed, "rows": counts,
+    manifest = {"finished": True, **wanted, "rows": counts,
                 "bad_rating_lines": spark.read.parquet(paths["bad_ratings"]).count(),
                 "bad_catalogue_lines": spark.read.parquet(paths["bad_catalogue"]).count()}
     write_manifest(spark, out_dir, manifest)
