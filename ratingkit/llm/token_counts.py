@@ -1,15 +1,21 @@
-"""Exact token counts of texts and of their prefixes.
+"""Exact token counts of texts and of all their prefixes, by dynamic programming.
 
-The count of a prefix follows from that of a shorter one: up to the end of a word it is the count at
-the word's start plus the word's own tokens, and inside a word it is the count at the word's start
-plus the tokens of the part before the cut. Each distinct word, and each distinct part asked for, is
-encoded once per batch. Questions about truncation and budgets then need no further encoding.
+Byte-pair encoding has a useful property: tokens in a row are the encoding of their text exactly if every
+two neighbours are the encoding of theirs. So the last token of a prefix is the one that ends there and
+may follow the last token of the prefix before it, and the count is one more than that prefix's. One pass
+over a text gives its count at every place. Questions about truncation and budgets are then answered from
+these counts, and no part of a text is encoded for them.
+
+Distinct words are gone through once per batch, and a process remembers the first ones that it meets.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,83 +23,129 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingkit.llm.scratch import small_batches
-from ratingkit.llm.tokens import Encoded, word_encoder, words_with_spaces
+from ratingkit.llm.tokens import load_tokenizer, words_with_spaces
+
+# Pieces that the tokenizer cuts off as a whole, though their prefixes are an apostrophe and a letter.
+CONTRACTIONS = {"'ll", "'re", "'ve"}
+_SPACES = re.compile(r"[\t-\r \x85\xa0  -     　]{2,}")
 
 
-# Code points from which a word is no longer tried at every place.
-LONG_WORD = 100
+class PrefixTable:
+    """Token counts of every prefix of a word or text, for a byte-level tokenizer.
+
+    Such a tokenizer first cuts a text into pieces of letters, digits or other characters. A prefix is cut
+    in the same way, apart from contractions and from white space, whose last character goes to the next
+    piece only if there is one.
+    """
+
+    REMEMBERED = 200_000
+    REMEMBERED_CHARS = 100
+    REMEMBERED_PAIRS = 5_000_000
+
+    def __init__(self, path: str):
+        tokenizer = load_tokenizer(path)
+        self.model, self.cut = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)")
+        self.spelled = {token: k for token, k in tokenizer.get_vocab(with_added_tokens=False).items() if [t.id for t in self.model.tokenize(token)] == [k]}
+        self.endings = ahocorasick.Automaton()
+        for token, k in self.spelled.items():
+            self.endings.add_word(token, (token, k, len(token)))
+        self.endings.make_automaton()
+        self.follows: dict[int, bool] = {}
+        self.known: dict[str, np.ndarray] = {}
+
+    def piece(self, letters: str) -> np.ndarray:
+        """Counts after 0, 1, ... bytes of one piece, spelled as the tokenizer does."""
+        counts, last = [0] * (len(letters) + 1), [("", 0, 0)] * (len(letters) + 1)
+        follows, size = self.follows, len(self.spelled) * 2
+        for end, token in self.endings.iter(letters):
+            if counts[end + 1]:
+                continue
+            start = end + 1 - token[2]
+            if start:
+                before = last[start]
+                pair = before[1] * size + token[1]
+                fits = follows.get(pair)
+                if fits is None:
+                    fits = follows[pair] = [t.id for t in self.model.tokenize(before[0] + token[0])] == [before[1], token[1]]
+                if not fits:
+                    continue
+            counts[end + 1], last[end + 1] = counts[start] + 1, token
+        return np.array(counts)
+
+    def plain(self, text: str) -> np.ndarray:
+        """Counts after 1, 2, ... code points of a text in which special strings are ordinary ones."""
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        ends = np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
+        out, total = np.zeros(len(text), np.int64), 0
+        for letters, (start, end) in self.cut(text):
+            counts = self.piece(letters)
+            if letters in CONTRACTIONS:
+                counts[2] = 2
+            out[start:end] = total + counts[ends[start + 1:end + 1] - ends[start]]
+            total += counts[-1]
+        for run in _SPACES.finditer(text):
+            start, end = run.span()
+            before = out[start - 1] if start else 0
+            [(letters, _)] = self.cut(run.group())
+            out[start:end] = before + self.piece(letters)[ends[start + 1:end + 1] - ends[start]]
+        return out
+
+    def prefixes(self, text: str) -> np.ndarray:
+        """Counts after 1, 2, ... code points of a text."""
+        found = self.known.get(text)
+        if found is None:
+            if len(self.follows) > self.REMEMBERED_PAIRS:
+                self.follows.clear()
+            total, at, parts = 0, 0, []
+            for special in self.special.finditer(text):
+                counts = np.concatenate([[0], self.plain(text[at:special.end() - 1])])  # until it is complete
+                parts.append(total + counts[1:])
+                total, at = total + counts[special.start() - at] + 1, special.end()
+                parts.append([total])
+            found = np.concatenate([*parts, total + self.plain(text[at:])]).astype(np.int32)
+            if len(self.known) < self.REMEMBERED and len(text) <= self.REMEMBERED_CHARS:
+                self.known[text] = found
+        return found
+
+
+@lru_cache(maxsize=4)
+def prefix_table(path: str) -> PrefixTable:
+    """One table for each process and file."""
+    return PrefixTable(path)
 
 
 class PrefixCounts:
-    """Token counts at the end of every word of a batch of texts."""
+    """Token counts at every place of a batch of texts, held once for each distinct word."""
 
     def __init__(self, texts: pa.Array, tokenizer: str):
-        self.encoder = word_encoder(tokenizer)
-        self.words, self.starts = words_with_spaces(pc.fill_null(texts.cast(pa.large_string()), ""))
-        self.tokens = np.concatenate([[0], np.cumsum(Encoded(self.words, self.encoder).counts())])
-        self.chars = np.concatenate([[0], np.cumsum(pc.utf8_length(self.words).to_numpy())])
+        words, self.starts = words_with_spaces(pc.fill_null(texts.cast(pa.large_string()), ""))
+        coded, table = words.dictionary_encode(), prefix_table(tokenizer)
+        self.codes = coded.indices.to_numpy()
+        self.inside = [table.prefixes(word) for word in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, self.inside), np.int64, len(self.inside))
+        totals = np.fromiter((counts[-1] if len(counts) else 0 for counts in self.inside), np.int64, len(self.inside))
+        self.tokens = np.concatenate([[0], np.cumsum(totals[self.codes])])  # before each word
+        self.chars = np.concatenate([[0], np.cumsum(sizes[self.codes])])
 
     def totals(self) -> np.ndarray:
         return np.diff(self.tokens[self.starts])
 
-    def inside(self, parts: list[str]) -> dict[str, int]:
-        """Tokens of parts of words, each distinct one encoded once."""
-        distinct = list(dict.fromkeys(parts))
-        return {p: len(ids) for p, ids in zip(distinct, self.encoder.encode(distinct), strict=True)}
-
     def longest_prefixes(self, limit: int) -> np.ndarray:
         """Code points of each text's longest prefix of at most ``limit`` tokens."""
         first, last = self.starts[:-1], self.starts[1:]
-        ends = np.searchsorted(self.tokens, self.tokens[first] + limit, side="right") - 1
-        ends = np.minimum(ends, last)
+        ends = np.minimum(np.searchsorted(self.tokens, self.tokens[first] + limit, side="right") - 1, last)
         chars = self.chars[ends] - self.chars[first]
-        cut = np.flatnonzero(ends < last)
-        words = self.words.take(pa.array(ends[cut])).to_pylist()
-        known = self.inside([w[:k] for w in words if len(w) < LONG_WORD for k in range(1, len(w))])
-        for row, word in zip(cut, words, strict=True):
-            room = int(limit - (self.tokens[ends[row]] - self.tokens[first[row]]))
-            if len(word) < LONG_WORD:
-                chars[row] += max((k for k in range(1, len(word)) if known[word[:k]] <= room), default=0)
-            else:
-                chars[row] += self.long_prefix(word, room)
+        for row in np.flatnonzero(ends < last):  # the limit falls into the next word
+            fits = np.flatnonzero(self.inside[self.codes[ends[row]]] <= limit - (self.tokens[ends[row]] - self.tokens[first[row]]))
+            chars[row] += fits[-1] + 1 if len(fits) else 0
         return chars
 
-    def long_prefix(self, word: str, room: int) -> int:
-        """Code points of the longest prefix of at most ``room`` tokens of a long word, such as a text
-        in a script without spaces.
-
-        A prefix that fits still fits without its last token. So the search ends at the first stretch
-        as long as the longest token in which no prefix fits. It begins where the word's own tokens
-        fill the room, and encodes only what follows the last piece that the tokenizer cuts off before.
-        """
-        reach = self.encoder.longest
-        whole = self.encoder.tokenizer.encode(word[:(room + 1) * reach], add_special_tokens=False)
-        places, pieces = whole.offsets, whole.word_ids
-        start, before = 0, 0
-        for k in range(min(room, len(places) - 1), 0, -1):
-            at = places[k][0]
-            if pieces[k] != pieces[k - 1] and places[k - 1][1] == at and not (word[at - 1].isspace() or word[at].isspace()):
-                start, before = at, k
-                break
-
-        def last_fit(ends: range) -> int:
-            known = self.inside([word[start:k] for k in ends])
-            return max((k for k in ends if before + known[word[start:k]] <= room), default=0)
-
-        best = start
-        guess = places[room][0] if room < len(places) else 0
-        if guess > start:
-            best = last_fit(range(guess, guess + 1)) or start
-        while further := last_fit(range(best + 1, min(best + reach, len(word) - 1) + 1)):
-            best = further
-        return best
-
     def every_prefix(self) -> list[np.ndarray]:
         """For each text, the tokens of its first 1, 2, ... code points."""
-        words = self.words.to_pylist()
-        known = self.inside([w[:k] for w in dict.fromkeys(words) for k in range(1, len(w) + 1)])
-        return [np.array([self.tokens[w] - self.tokens[first] + known[words[w][:k]]
-                          for w in range(first, last) for k in range(1, len(words[w]) + 1)], np.int32)
+        none = np.zeros(0, np.int32)
+        return [np.concatenate([none, *(self.inside[self.codes[w]] + np.int32(self.tokens[w] - self.tokens[first]) for w in range(first, last))])
                 for first, last in zip(self.starts[:-1], self.starts[1:], strict=True)]
 
 
@@ -107,7 +159,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 1024, id_column:
     the longest prefix that keeps to the limit.
 
     ``tokenizer`` is a byte-level file of the tokenizers library. A null text counts as empty and
-    has no tokens. Rows with repeated or null ids are counted like any other.
+    has no tokens. Rows with repeated or null ids are counted like any other, and an empty table
+    gives an empty result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):

@@ -93,7 +93,6 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer, self.model, self.letters = tokenizer, tokenizer.model, _byte_letters()
         self.known: dict[str, list[int]] = {}
-        self.longest = max(map(len, tokenizer.get_vocab()), default=1)  # bytes of a token
 
     def encode(self, words: list[str]) -> list[list[int]]:
         ids, others = [], []

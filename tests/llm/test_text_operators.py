@@ -122,14 +122,27 @@ def test_token_counts_of_prefixes(spark):
 def test_token_limit_inside_long_words():
     draw = random.Random(4)
     letters = ["日本語中文的是不了人我在有他这", "abcXYZ019+/", "x", "x-", "ก็ไม่ได้", "é'redst,.\n"]
+    tokenizer = Tokenizer.from_file(BYTE_TOKENS)
     words = ["".join(draw.choices(chars + more, k=400)) for chars in letters for more in ("", "。")]
     for limit in (1, 7, 60):
         counts = token_counts.PrefixCounts(pa.array(words), BYTE_TOKENS)
         for word, found in zip(words, counts.longest_prefixes(limit), strict=True):
-            known = counts.inside([word[:k] for k in range(1, len(word) + 1)])
-            assert found == max((k for k in range(1, len(word) + 1) if known[word[:k]] <= limit), default=0)
-    endless = pa.array(["".join(draw.choices(letters[0], k=1_000_000))])
-    assert 300 < token_counts.PrefixCounts(endless, BYTE_TOKENS).longest_prefixes(1024)[0] < 1025
+            known = [len(tokenizer.encode(word[:k], add_special_tokens=False).ids) for k in range(1, len(word) + 1)]
+            assert found == max((k for k, n in enumerate(known, 1) if n <= limit), default=0)
+
+
+def test_counts_at_every_place_of_texts(spark):
+    tokenizer, draw = Tokenizer.from_file(BYTE_TOKENS), random.Random(1)
+    parts = ["a", "b", "the", "ing", " ", "  ", "\n", "\t", "'re", "'ll", "'s", "don't", "'", "é", "日", "😀", "<|endoftext|>", "<|end", "12", "...", "\x1c", "\x85"]
+    table = token_counts.prefix_table(BYTE_TOKENS)
+    for _ in range(1000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 20)))
+        assert table.prefixes(text).tolist() == [len(tokenizer.encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)]
+    endless = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
+    counts = table.prefixes(endless)
+    assert all(counts[k - 1] == len(tokenizer.encode(endless[:k], add_special_tokens=False).ids) for k in (1, 5_000, 777_777, 1_000_000))
+    docs = odd_docs(spark).limit(0)
+    assert token_counts.token_counts(docs, BYTE_TOKENS).count() == token_counts.prefix_counts(docs, BYTE_TOKENS).count() == 0
 
 
 def test_quality_of_held_out_texts(spark):
