@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -27,7 +28,8 @@ from ratingkit.llm.tokens import load_tokenizer, words_with_spaces
 
 # Pieces that the tokenizer cuts off as a whole, though their prefixes are an apostrophe and a letter.
 CONTRACTIONS = {"'ll", "'re", "'ve"}
-_SPACES = re.compile(r"[\t-\r \x85\xa0  -     　]{2,}")
+SPACE = "\u0120"  # how the tokenizer spells a space
+_SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}")
 
 
 class PrefixTable:
@@ -55,7 +57,7 @@ class PrefixTable:
         self.follows: dict[int, bool] = {}
         self.known: dict[str, np.ndarray] = {}
 
-    def piece(self, letters: str) -> np.ndarray:
+    def piece(self, letters: str) -> list[int]:
         """Counts after 0, 1, ... bytes of one piece, spelled as the tokenizer does."""
         counts, last = [0] * (len(letters) + 1), [("", 0, 0)] * (len(letters) + 1)
         follows, size = self.follows, len(self.spelled) * 2
@@ -72,39 +74,47 @@ class PrefixTable:
                 if not fits:
                     continue
             counts[end + 1], last[end + 1] = counts[start] + 1, token
-        return np.array(counts)
+        return counts
 
-    def plain(self, text: str) -> np.ndarray:
+    def plain(self, text: str) -> list[int]:
         """Counts after 1, 2, ... code points of a text in which special strings are ordinary ones."""
-        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        ends = np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
-        out, total = np.zeros(len(text), np.int64), 0
+        if text.isascii() and text.removeprefix(" ").isalpha():
+            return self.piece(text.replace(" ", SPACE))[1:]
+        out, total = [], 0
         for letters, (start, end) in self.cut(text):
             counts = self.piece(letters)
             if letters in CONTRACTIONS:
                 counts[2] = 2
-            out[start:end] = total + counts[ends[start + 1:end + 1] - ends[start]]
+            out += [total + n for n in self.by_character(text[start:end], counts)]
             total += counts[-1]
         for run in _SPACES.finditer(text):
             start, end = run.span()
             before = out[start - 1] if start else 0
             [(letters, _)] = self.cut(run.group())
-            out[start:end] = before + self.piece(letters)[ends[start + 1:end + 1] - ends[start]]
+            out[start:end] = [before + n for n in self.by_character(run.group(), self.piece(letters))]
         return out
 
-    def prefixes(self, text: str) -> np.ndarray:
+    @staticmethod
+    def by_character(text: str, counts: list[int]) -> list[int]:
+        """Counts after each character, from those after each byte."""
+        if len(counts) == len(text) + 1:
+            return counts[1:]
+        return [counts[end] for end in accumulate(1 + (c > "\x7f") + (c > "\u07ff") + (c > "\uffff") for c in text)]
+
+    def prefixes(self, text: str) -> list[int]:
         """Counts after 1, 2, ... code points of a text."""
         found = self.known.get(text)
         if found is None:
             if len(self.follows) > self.REMEMBERED_PAIRS:
                 self.follows.clear()
-            total, at, parts = 0, 0, []
+            found, total, at = [], 0, 0
             for special in self.special.finditer(text):
-                counts = np.concatenate([[0], self.plain(text[at:special.end() - 1])])  # until it is complete
-                parts.append(total + counts[1:])
+                counts = [0, *self.plain(text[at:special.end() - 1])]  # until it is complete
+                found += [total + n for n in counts[1:]]
                 total, at = total + counts[special.start() - at] + 1, special.end()
-                parts.append([total])
-            found = np.concatenate([*parts, total + self.plain(text[at:])]).astype(np.int32)
+                found.append(total)
+            rest = self.plain(text[at:])
+            found = [*found, *(total + n for n in rest)] if at else rest
             if len(self.known) < self.REMEMBERED and len(text) <= self.REMEMBERED_CHARS:
                 self.known[text] = found
         return found
@@ -138,14 +148,13 @@ class PrefixCounts:
         ends = np.minimum(np.searchsorted(self.tokens, self.tokens[first] + limit, side="right") - 1, last)
         chars = self.chars[ends] - self.chars[first]
         for row in np.flatnonzero(ends < last):  # the limit falls into the next word
-            fits = np.flatnonzero(self.inside[self.codes[ends[row]]] <= limit - (self.tokens[ends[row]] - self.tokens[first[row]]))
+            fits = np.flatnonzero(np.array(self.inside[self.codes[ends[row]]]) <= limit - (self.tokens[ends[row]] - self.tokens[first[row]]))
             chars[row] += fits[-1] + 1 if len(fits) else 0
         return chars
 
     def every_prefix(self) -> list[np.ndarray]:
         """For each text, the tokens of its first 1, 2, ... code points."""
-        none = np.zeros(0, np.int32)
-        return [np.concatenate([none, *(self.inside[self.codes[w]] + np.int32(self.tokens[w] - self.tokens[first]) for w in range(first, last))])
+        return [np.array([self.tokens[w] - self.tokens[first] + n for w in range(first, last) for n in self.inside[self.codes[w]]], np.int32)
                 for first, last in zip(self.starts[:-1], self.starts[1:], strict=True)]
 
 

@@ -137,7 +137,7 @@ def test_counts_at_every_place_of_texts(spark):
     table = token_counts.prefix_table(BYTE_TOKENS)
     for _ in range(1000):
         text = "".join(draw.choices(parts, k=draw.randint(1, 20)))
-        assert table.prefixes(text).tolist() == [len(tokenizer.encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)]
+        assert table.prefixes(text) == [len(tokenizer.encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)]
     endless = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000))
     counts = table.prefixes(endless)
     assert all(counts[k - 1] == len(tokenizer.encode(endless[:k], add_special_tokens=False).ids) for k in (1, 5_000, 777_777, 1_000_000))
