@@ -8,6 +8,8 @@ the training nor the test data is multiplied by the grid.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,25 +102,51 @@ def compare_models(train: DataFrame, movies: DataFrame, test: DataFrame,
         (REGULARIZED_USER_TAG_EFFECT, best)])
 
 
-def method_predictions(train: DataFrame, movies: DataFrame, test: DataFrame,
-                       item_lambda: float = 2.0, grid: list[float] = LAMBDA_GRID) -> DataFrame:
-    """What each of the six predictors of ``compare_models`` says of every test row that it scores.
-
-    Returns method, event_id, rating, prediction and n_i, the training rows of the event's movie.
-    """
+def scored_methods(train: DataFrame, movies: DataFrame, test: DataFrame, item_lambda: float = 2.0,
+                   grid: list[float] = LAMBDA_GRID) -> tuple[DataFrame, dict[str, Column]]:
+    """The test rows that ``compare_models`` scores, and a prediction column for each of its six predictors."""
     rows = saved(scoreable(test, fit_tag_model(train, movies)))
     best = best_of_curve(tag_lambda_curve(rows, grid)).first()
-    methods = {
+    return rows, {
         GLOBAL_MEAN: predictions(rows, "global_mean"), ITEM_EFFECT: predictions(rows, "item"),
         ITEM_USER_EFFECT: predictions(rows, "item_user"),
         REGULARIZED_ITEM_EFFECT: predictions(rows, "regularized_item", item_lambda),
         USER_TAG_EFFECT: predictions(rows, "user_tag", 0.0),
         REGULARIZED_USER_TAG_EFFECT: predictions(rows, "user_tag", best["lambda"] if best else 0.0)}
+
+
+def method_predictions(train: DataFrame, movies: DataFrame, test: DataFrame,
+                       item_lambda: float = 2.0, grid: list[float] = LAMBDA_GRID) -> DataFrame:
+    """What each of the six predictors of ``compare_models`` says of every test row that it scores.
+
+    Returns method, event_id, rating, prediction and n_i, the training rows of the event's movie.
+    """
+    rows, methods = scored_methods(train, movies, test, item_lambda, grid)
     each = F.explode(F.array(*[F.struct(F.lit(name).alias("method"), p.alias("prediction")) for name, p in methods.items()]))
     return (rows.select("event_id", "rating", "n_i", each.alias("m"))
             .select("m.method", "event_id", "rating", "m.prediction", "n_i"))
 
 
+def method_differences(rows: DataFrame, methods: dict[str, Column]) -> DataFrame:
+    """``(method_a, method_b, difference, std_error)`` for every two predictors of ``scored_methods``.
+
+    ``difference`` is the mean squared error of the first less that of the second. Its standard error
+    allows for errors of one user going together: they are added up by user first. Both are rounded to 12
+    decimals, and null without scored rows.
+    """
+    pairs = list(combinations(range(len(methods)), 2))
+    errors = rows.select("user_id", *(squared_error(p).alias(f"e{k}") for k, p in enumerate(methods.values())))
+    users = saved(errors.groupBy("user_id").agg(F.count("*").alias("n"), *(F.sum(F.col(f"e{a}") - F.col(f"e{b}")).alias(f"d{a}{b}") for a, b in pairs)))
+    sums = users.agg(F.sum("n").alias("n"), *(F.sum(f"d{a}{b}").alias(f"d{a}{b}") for a, b in pairs)).first()
+    n = sums["n"]
+    means = {(a, b): sums[f"d{a}{b}"] / n if n else None for a, b in pairs}
+    spread = users.agg(*(F.sqrt(F.sum(F.pow(F.col(f"d{a}{b}") - F.lit(mean).cast("double") * F.col("n"), 2))).alias(f"s{a}{b}") for (a, b), mean in means.items()))
+    names = list(methods)
+    return spread.select(F.inline(F.array(*(
+        F.struct(F.lit(names[a]).alias("method_a"), F.lit(names[b]).alias("method_b"), F.round(F.lit(mean).cast("double"), 12).alias("difference"),
+                 F.round(F.col(f"s{a}{b}") / F.lit(n).cast("double"), 12).alias("std_error")) for (a, b), mean in means.items()))))
+
+
 def error_by_popularity(predicted: DataFrame) -> DataFrame:
     """``(method, band, n_scored, rmse)`` of rows from ``method_predictions``; band b holds the movies
     with 10^b to 10^(b+1) - 1 training rows."""
@@ -171,4 +199,5 @@ def rmse_table(df: DataFrame, pred_col: str = "prediction") -> DataFrame:
 
 __all__ = ["LAMBDA_GRID", "compare_models", "tag_lambda_curve", "item_lambda_curve",
            "best_of_curve", "bootstrap_item_lambda_curve", "scoreable", "with_effects",
-           "rmse_table", "tune_tag_lambda", "rmse_of", "method_predictions", "error_by_popularity"]
+           "rmse_table", "tune_tag_lambda", "rmse_of", "method_predictions", "error_by_popularity", "scored_methods",
+           "method_differences"]

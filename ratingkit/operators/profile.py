@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ranking import top_k_with_ties
@@ -98,8 +98,9 @@ def exact_tag_set_counts(ratings: DataFrame, movies: DataFrame, values: list[str
 def duplicate_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Rated ``(movie_id, title)`` pairs whose title belongs to several pairs."""
     pairs = rated_catalog(ratings, movies).select("movie_id", "title").distinct()
-    shared = F.count(F.lit(1)).over(Window.partitionBy("title"))
-    return pairs.withColumn("_k", shared).filter(F.col("_k") > 1).drop("_k")
+    # Counts combine before they move, so that movies without a title don't gather in one task.
+    shared = pairs.groupBy(F.col("title").alias("_title")).count().filter("count > 1")
+    return pairs.join(shared, F.col("title").eqNullSafe(F.col("_title")), "left_semi")
 
 
 def duplicate_title_activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -194,6 +194,13 @@ def error_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.error_by_popularity(_method_predictions(RatingTables(spark, data_dir)))
 
 
+def method_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more accurate one predictor is than another on the same arriving ratings, with a standard
+    error that tells real differences from chance."""
+    t = RatingTables(spark, data_dir)
+    return ev.method_differences(*ev.scored_methods(_train(t), t.movies(), _events(t), ITEM_LAMBDA))
+
+
 def record_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every predictor's predictions, stored beside its score, so that questions about errors need no
     refit. Running the job again replaces them."""
@@ -320,6 +327,24 @@ m AS (SELECT 'global mean' AS method, n_i, rating - mu AS error FROM s
 SELECT method, floor(log10(n_i) + 1e-12)::INT AS band, count(*) AS n_scored, sqrt(avg(error ^ 2)) AS rmse FROM m GROUP BY ALL
 """
 
+METHOD_DIFFERENCES_SQL = f"""WITH {BASE_SQL}, {_GRID_SQL}, {_TAG_PRED_SQL},
+s AS (SELECT e.event_id, e.user_id, e.rating, bi.b_i, bi.n_i, bi.s_i, bu.b_u, (SELECT mu FROM mu) AS mu
+      FROM e JOIN bi ON e.movie_id = bi.movie_id JOIN bu ON e.user_id = bu.user_id WHERE e.rating IS NOT NULL),
+best AS (SELECT "lambda" FROM ({TUNE_TAG_LAMBDA_SQL}) WHERE rmse IS NOT NULL ORDER BY round(rmse, 9), "lambda" LIMIT 1),
+m AS (SELECT 1 AS k, 'global mean' AS method, event_id, user_id, (rating - mu) ^ 2 AS err FROM s
+      UNION ALL SELECT 2, 'item effect', event_id, user_id, (rating - mu - b_i) ^ 2 FROM s
+      UNION ALL SELECT 3, 'item + user effect', event_id, user_id, (rating - mu - b_i - b_u) ^ 2 FROM s
+      UNION ALL SELECT 4, 'regularized item effect', event_id, user_id, (rating - mu - (s_i - n_i * mu) / (n_i + 2)) ^ 2 FROM s
+      UNION ALL SELECT 5, 'user tag effect', s.event_id, s.user_id, (s.rating - p.prediction) ^ 2 FROM s JOIN pred p USING (event_id) WHERE p."lambda" = 0
+      UNION ALL SELECT 6, 'regularized user tag effect', s.event_id, s.user_id, (s.rating - p.prediction) ^ 2 FROM s JOIN pred p USING (event_id)
+                WHERE p."lambda" = (SELECT "lambda" FROM best)),
+diffs AS (SELECT a.method AS method_a, b.method AS method_b, a.user_id, a.err - b.err AS d FROM m a JOIN m b ON a.event_id = b.event_id AND a.k < b.k),
+means AS (SELECT method_a, method_b, avg(d) AS difference, count(*) AS n FROM diffs GROUP BY ALL),
+by_user AS (SELECT method_a, method_b, user_id, sum(d - difference) AS s FROM diffs JOIN means USING (method_a, method_b) GROUP BY ALL)
+SELECT method_a, method_b, round(any_value(difference), 12) AS difference, round(sqrt(sum(s ^ 2)) / any_value(n), 12) AS std_error
+FROM by_user JOIN means USING (method_a, method_b) GROUP BY method_a, method_b
+"""
+
 YEARLY_BACKTEST_SQL = """
 WITH r AS (SELECT user_id, movie_id, rating, year(rated_at) AS y FROM ratings
            WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL),
