@@ -25,3 +25,15 @@ def latest_ratings(valid: DataFrame) -> DataFrame:
     earliest of all."""
     latest = F.max(F.struct(F.col("rated_at").isNotNull().alias("timed"), "rated_at", "rating")).alias("latest")
     return valid.groupBy(*KEY).agg(latest).select(*KEY, "latest.rating", "latest.rated_at")
+
+
+def rerating_noise(valid: DataFrame) -> DataFrame:
+    """``(n_groups, n_ratings, noise)``: how far users differ from themselves when they rate a movie again.
+
+    Equal rows count once, and so do not change the result; rows without a time are left out. ``noise`` is
+    the pooled standard deviation within the groups of a user's ratings of a movie, null without any.
+    """
+    times = valid.filter("rated_at is not null").select(*RATING_COLUMNS).distinct()
+    groups = times.groupBy(*KEY).agg(F.count("*").alias("k"), F.var_pop("rating").alias("spread")).filter("k > 1")
+    return groups.agg(F.count("*").alias("n_groups"), F.coalesce(F.sum("k"), F.lit(0)).alias("n_ratings"),
+                      F.sqrt(F.sum(F.col("spread") * F.col("k")) / F.sum(F.col("k") - 1)).alias("noise"))

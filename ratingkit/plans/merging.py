@@ -1,9 +1,10 @@
-"""The next training table: stored ratings with the feed merged in."""
+"""Stored ratings with the feed merged in: the next training table, and how consistent users are."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import merge
 from ..operators.merge import latest_ratings, pool_with_reasons
 from ..session import job_dir
 from ..sources.tables import RatingTables
@@ -30,3 +31,19 @@ v AS (SELECT * FROM pool WHERE movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5
 SELECT user_id, movie_id, rating, rated_at FROM v
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
 """
+
+
+def rerating_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error that no method can avoid, by how far users differ from themselves when they rate again."""
+    t = RatingTables(spark, data_dir)
+    return merge.rerating_noise(pool_with_reasons(t.ratings(), t.feed()).filter("reason is null"))
+
+
+RERATING_NOISE_SQL = """
+WITH pool AS (SELECT user_id, movie_id, rating, rated_at FROM ratings UNION SELECT user_id, movie_id, rating, rated_at FROM rating_feed),
+v AS (SELECT * FROM pool WHERE movie_id IS NOT NULL AND rated_at IS NOT NULL AND rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)),
+g AS (SELECT *, avg(rating) OVER w AS mean, count(*) OVER w AS k FROM v WINDOW w AS (PARTITION BY user_id, movie_id))
+SELECT count(DISTINCT (user_id, movie_id)) AS n_groups, count(*) AS n_ratings,
+       sqrt(sum((rating - mean) ^ 2) / (count(*) - count(DISTINCT (user_id, movie_id)))) AS noise
+FROM g WHERE k > 1
+"""

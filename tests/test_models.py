@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.models import bias
 from ratingkit.models import evaluation as ev
+from ratingkit.operators.merge import rerating_noise
 from ratingkit.operators.results import record_predictions
 
 MOVIES = [(10, "Ten (2001)", "A|B"), (20, "Twenty (2002)", "A"), (30, "Thirty (2003)", "B|C"),
@@ -115,3 +116,11 @@ def test_recorded_predictions_are_replaced(spark, frames, tmp_path):
     scores = {r["method"]: r["rmse"] for r in spark.read.parquet(str(tmp_path / "scores")).collect()}
     assert scores["item + user effect"] == pytest.approx(EXPECTED_RMSE["item_user"], abs=1e-6)
     assert scores["item effect"] == pytest.approx(math.sqrt(sum((r - 1) ** 2 for *_, r in TEST) / len(TEST)))
+
+
+def test_noise_of_ratings_given_again(spark):
+    day = lambda n: f"2009-01-0{n} 00:00:00"
+    rows = [(1, 1, 3.0, day(1)), (1, 1, 3.0, day(1)), (1, 1, 5.0, day(2)), (1, 2, 4.0, day(1)), (2, 1, 2.0, day(1)), (2, 1, 2.0, day(3)), (2, 1, 5.0, None)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at string").withColumn("rated_at", F.col("rated_at").cast("timestamp"))
+    assert tuple(rerating_noise(ratings).first()) == (2, 4, 1.0)
+    assert tuple(rerating_noise(ratings.limit(1)).first()) == (0, 0, None)
