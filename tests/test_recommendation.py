@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from ratingkit.models import bias
 from ratingkit.models.recommendation import recommend
