@@ -1,7 +1,6 @@
 """Shared lines, filter audit and vector codes against plain versions."""
 
 import hashlib
-import os
 import random
 
 import duckdb
