@@ -2,7 +2,6 @@
 
 import random
 
-
 from ratingkit.models import bias
 from ratingkit.models.recommendation import recommend
 from ratingkit.operators.keys import training_rows
