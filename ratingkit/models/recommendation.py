@@ -75,6 +75,28 @@ class CatalogueBlock:
         per_user[rows[columns >= 0], columns[columns >= 0]] = effects.flatten().to_numpy()[columns >= 0]
         return per_user @ self.weights.T
 
+    def ahead(self, movie_id: int, score: float, user_offset: float, terms: np.ndarray, rated: np.ndarray) -> int:
+        """How many movies stand before the given one for a user, apart from those at the positions ``rated``."""
+        # Scores well above or below are told apart by a search in each tag set, and only close ones are compared.
+        clear, close = (self._above(score - user_offset - terms + slack) for slack in (SLACK, -SLACK))
+        near = np.repeat(clear - np.cumsum(close - clear) + close - clear, close - clear) + np.arange((close - clear).sum())
+        before = [0, 0]
+        for k, rows in enumerate((near, rated)):
+            tag_sets = np.searchsorted(self.starts, rows, side="right") - 1
+            scores = np.round(self.offsets[rows] + user_offset + terms[tag_sets], DECIMALS)
+            wanted = round(score, DECIMALS)
+            before[k] = int(np.count_nonzero((scores > wanted) | ((scores == wanted) & (self.ids[rows] < movie_id))))
+        return int((clear - self.starts[:-1]).sum()) + before[0] - before[1]
+
+    def _above(self, bounds: np.ndarray) -> np.ndarray:
+        """For each tag set, the end of its movies whose offset is above the set's bound."""
+        low, high = self.starts[:-1].copy(), self.starts[1:].copy()
+        while (open_sets := low < high).any():
+            middle = (low + high) // 2
+            above = open_sets & (self.offsets[np.minimum(middle, len(self.ids) - 1)] > bounds)
+            low, high = np.where(above, middle + 1, low), np.where(open_sets & ~above, middle, high)
+        return low
+
     def best(self, user_offset: float, terms: np.ndarray, rated: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and predictions of a user's k best movies apart from those at the positions ``rated``."""
         bounds = self.offsets[self.starts[:-1]] + user_offset + terms
@@ -99,6 +121,34 @@ class CatalogueBlock:
         return ids, scores
 
 
+def catalogue(model: TagModel) -> DataFrame:
+    """``(movie_id, offset, tags)`` of the model's movies, as a written table."""
+    return saved(model.effects.items.join(model.movie_tags, "movie_id", "left").select(
+        "movie_id", (model.effects.mu + F.col("b_i")).alias("offset"), F.sort_array(F.coalesce("tags", F.array().cast("array<string>"))).alias("tags")))
+
+
+def catalogue_blocks(movies: DataFrame, block_movies: int = BLOCK_MOVIES) -> Iterator[CatalogueBlock]:
+    """The catalogue in blocks of about a fixed number of movies, one at a time."""
+    n_blocks = movies.count() // block_movies + 1
+    number = F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks))
+    blocks = (movies.filter(number == n).toPandas() for n in range(n_blocks))
+    return (CatalogueBlock.of(block) for block in blocks if len(block))
+
+
+def user_terms(model: TagModel, lam: float) -> DataFrame:
+    """``(user_id, b_u, tags, effects)``: each user's offset and tag effects with penalty ``lam``."""
+    entries = F.map_entries("tag_stats")
+    tags = model.maps.select("user_id", F.transform(entries, lambda e: e["key"]).alias("tags"),
+                             F.transform(entries, lambda e: e["value"]["s"] / (e["value"]["n"] + float(lam))).alias("effects"))
+    return model.effects.users.join(tags, "user_id", "left").select(
+        "user_id", "b_u", F.coalesce("tags", F.array().cast("array<string>")).alias("tags"), F.coalesce("effects", F.array().cast("array<double>")).alias("effects"))
+
+
+def rated_movies(ratings: DataFrame) -> DataFrame:
+    """``(user_id, rated)``: the distinct movies that any of a user's rows names."""
+    return ratings.filter("movie_id is not null").groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
+
+
 def _search(users: DataFrame, block: CatalogueBlock, k: int) -> DataFrame:
     """(user_id, movie_id, prediction): every user's k best movies of a block."""
     shared = users.sparkSession.sparkContext.broadcast(block)
@@ -130,19 +180,8 @@ def recommend(model: TagModel, ratings: DataFrame, lam: float = 0.0, k: int = 10
     predictions (to 9 decimals) rank by movie id. A user without a movie left has no row. A task holds one
     block of the catalogue and the ids of the movies that each user of a batch has rated.
     """
-    movies = saved(model.effects.items.join(model.movie_tags, "movie_id", "left").select(
-        "movie_id", (model.effects.mu + F.col("b_i")).alias("offset"), F.sort_array(F.coalesce("tags", F.array().cast("array<string>"))).alias("tags")))
-    entries = F.map_entries("tag_stats")
-    tags = model.maps.select("user_id", F.transform(entries, lambda e: e["key"]).alias("tags"),
-                             F.transform(entries, lambda e: e["value"]["s"] / (e["value"]["n"] + float(lam))).alias("effects"))
-    rated = ratings.filter("movie_id is not null").groupBy("user_id").agg(F.collect_set("movie_id").alias("rated"))
-    users = saved(model.effects.users.join(tags, "user_id", "left").join(rated, "user_id").select(
-        "user_id", "b_u", F.coalesce("tags", F.array().cast("array<string>")).alias("tags"),
-        F.coalesce("effects", F.array().cast("array<double>")).alias("effects"), "rated"))
-    n_blocks = movies.count() // block_movies + 1
-    number = F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks))
-    blocks = (movies.filter(number == n).toPandas() for n in range(n_blocks))
-    found = [_search(users, CatalogueBlock.of(block), k) for block in blocks if len(block)]
+    movies, users = catalogue(model), saved(user_terms(model, lam).join(rated_movies(ratings), "user_id"))
+    found = [_search(users, block, k) for block in catalogue_blocks(movies, block_movies)]
     discard(users, movies)
     if not found:
         return ratings.sparkSession.createDataFrame([], "user_id long, rank int, movie_id long, prediction double")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..models import backtest, bias
+from ..models import backtest, bias, blending, drift
 from ..models import evaluation as ev
 from ..operators import keys, results, sampling
 from ..operators.ranking import top_k_with_ties
@@ -213,6 +213,18 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.yearly_backtest(RatingTables(spark, data_dir).ratings())
 
 
+def blend_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a blend of the six predictors, learned on earlier arrivals, beats the best one of them."""
+    t = RatingTables(spark, data_dir)
+    rows, methods = ev.scored_methods(_train(t), t.movies(), _events(t), ITEM_LAMBDA)
+    return blending.blend_by_month(rows, list(methods.values()))
+
+
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the level of ratings moved from month to month, apart from the changing mix of movies and users."""
+    return drift.rating_drift(RatingTables(spark, data_dir).ratings())
+
+
 # Reference SQL --------------------------------------------------------------
 
 BASE_SQL = """

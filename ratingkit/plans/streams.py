@@ -73,6 +73,14 @@ def stream_item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
                              job_dir(spark, "streams/item_effects", feed), MAX_FILES_PER_TRIGGER)
 
 
+def stream_learn_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arriving rating scored with what the user's earlier arrivals tell, so that new users soon get
+    predictions of their own."""
+    t, feed = _feed(spark, data_dir)
+    return jobs.learn_users(spark, training_rows(t.ratings()), feed, job_dir(spark, "streams/learn_users", feed),
+                            max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+
+
 _EVENTS_SQL = "e AS (SELECT DISTINCT * FROM rating_feed)"
 
 STREAM_FEED_INGEST_SQL = "SELECT DISTINCT * FROM rating_feed"
@@ -112,3 +120,15 @@ mu AS (SELECT avg(rating) AS mu FROM pool)
 SELECT movie_id, count(*) AS n, avg(rating) - (SELECT mu FROM mu) AS b_i, (SELECT mu FROM mu) AS mu
 FROM pool GROUP BY movie_id
 """
+
+STREAM_LEARN_USERS_SQL = f"""WITH {_EVENTS_SQL},
+t AS (SELECT * FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL),
+mu AS (SELECT avg(rating) AS mu FROM t),
+bi AS (SELECT movie_id, avg(rating - (SELECT mu FROM mu)) AS b_i FROM t GROUP BY movie_id),
+known AS (SELECT e.*, (SELECT mu FROM mu) + coalesce(b_i, 0) AS known FROM e LEFT JOIN bi USING (movie_id)),
+stored AS (SELECT user_id, count(*) AS n, sum(rating - (SELECT mu FROM mu) - b_i) AS s FROM t JOIN bi USING (movie_id) GROUP BY user_id),
+past AS (SELECT event_id, user_id, known, count(rating) OVER w AS n, coalesce(sum(rating - known) OVER w, 0) AS s FROM known
+         WINDOW w AS (PARTITION BY user_id ORDER BY received_at, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT event_id, past.n + coalesce(stored.n, 0) AS n_past, known + (past.s + coalesce(stored.s, 0)) / (past.n + coalesce(stored.n, 0) + 2) AS prediction
+FROM past LEFT JOIN stored USING (user_id)
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import utc_day
 from ..session import is_file, path_exists
 from ..sources.tables import FEED_SCHEMA
 
@@ -76,8 +77,3 @@ def process_feed(stream: DataFrame, folder: str, derive: Callable[[DataFrame], D
     if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table).select(*schema.names)
-
-
-def utc_day(ts) -> "F.Column":
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))

@@ -8,13 +8,14 @@ written twice, and a job stopped part-way finishes where it left off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_day
 from ..models import bias
 from ..operators.keys import FEED_COLUMNS
 from ..session import path_exists
-from .feed import feed_stream, process_feed, utc_day
+from .feed import feed_stream, process_feed
 
 
 def _counts(events: DataFrame, *keys) -> DataFrame:
@@ -73,7 +74,7 @@ def fit_scoring_model(train: DataFrame, folder: str, force: bool = False) -> tup
     if force or not path_exists(spark, f"{users_path}/_SUCCESS"):
         effects = bias.fit_bias(train)
         effects.items.select("movie_id", "b_i", effects.mu.alias("mu")).write.mode("overwrite").parquet(items_path)
-        effects.users.select("user_id", "b_u").write.mode("overwrite").parquet(users_path)
+        effects.users.select("user_id", "b_u", "n_u").write.mode("overwrite").parquet(users_path)
     return spark.read.parquet(items_path), spark.read.parquet(users_path)
 
 
@@ -94,6 +95,44 @@ def score_feed(spark: SparkSession, train: DataFrame, feed_path: str, folder: st
     return process_feed(feed_stream(spark, feed_path, max_files_per_trigger), folder, score)
 
 
+def learn_users(spark: SparkSession, train: DataFrame, feed_path: str, folder: str, shrink: float = 2.0,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """``(event_id, n_past, prediction)``: each distinct event scored with a user effect that includes the
+    user's earlier events.
+
+    The mean and movie effects are fitted once on stored ratings; unknown movies have an effect of 0. An
+    event's past is the user's stored ratings and the rated events that came before it, by time of
+    arrival and then id, and the user effect is their summed residual over their number plus ``shrink``.
+    Each batch stores what its events leave after the movie effect. Reading the result adds these up in
+    order, so events that are delivered late still count for those that follow them. Whole days are added
+    up first, so that a very active user's events are spread over tasks.
+    """
+    items, users = fit_scoring_model(train, folder)
+    mean = items.select("mu").first()
+    mu = F.lit(mean["mu"] if mean else None).cast("double")
+
+    def residuals(events: DataFrame) -> DataFrame:
+        known = mu + F.coalesce("b_i", F.lit(0.0))
+        return events.join(items.select("movie_id", "b_i"), "movie_id", "left").select(
+            "event_id", "user_id", "received_at", known.alias("known"), (F.col("rating") - known).alias("left"))
+
+    events = process_feed(feed_stream(spark, feed_path, max_files_per_trigger), folder, residuals).withColumn("day", utc_day(F.col("received_at")))
+
+    def before(name: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = (events.groupBy("user_id", "day").agg(F.count("left").alias("n"), F.sum("left").alias("s"))
+            .select("user_id", "day", before("n", by_day).alias("n_days"), before("s", by_day).alias("s_days")))
+    within = Window.partitionBy("user_id", "day").orderBy("received_at", "event_id")
+    rated = events.withColumn("n", F.col("left").isNotNull().cast("long"))
+    own = rated.select("event_id", "user_id", "day", "known", before("n", within).alias("n_day"), before("left", within).alias("s_day"))
+    n = F.col("n_day") + F.col("n_days") + F.coalesce("n_u", F.lit(0))
+    total = F.col("s_day") + F.col("s_days") + F.coalesce(F.col("n_u") * F.col("b_u"), F.lit(0.0))
+    return (own.join(days, ["user_id", "day"]).join(users, "user_id", "left")
+            .select("event_id", n.alias("n_past"), (F.col("known") + total / (n + shrink)).alias("prediction")))
+
+
 def item_effects(spark: SparkSession, train: DataFrame, feed_path: str, folder: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Movie effects over stored ratings plus the deduplicated feed so far.
