@@ -19,6 +19,7 @@ from .bias import TagModel, predictions, with_tag_inputs
 from .recommendation import BLOCK_MOVIES, CatalogueBlock, catalogue, catalogue_blocks, rated_movies, user_terms
 
 MOST_RATED = "most rated"
+TASK_PAIRS = 4000
 
 
 def liked_pairs(events: DataFrame, ratings: DataFrame, model: TagModel) -> DataFrame:
@@ -85,7 +86,8 @@ def list_quality(events: DataFrame, ratings: DataFrame, model: TagModel, item_la
 def _positions(liked: DataFrame, movies: DataFrame, users: DataFrame, block_movies: int) -> DataFrame:
     """``(user_id, movie_id, position)`` of each liked movie, from 1."""
     wanted = liked.groupBy("user_id").agg(F.collect_list(F.struct("movie_id", "score")).alias("liked"))
-    asked = saved(users.join(wanted, "user_id"))
+    asked = users.join(wanted, "user_id")
+    asked = saved(asked.repartition(liked.count() // TASK_PAIRS + 1))  # by work, as the rows themselves are small
     found = [_places(asked, block) for block in catalogue_blocks(movies, block_movies)]
     if not found:
         return liked.select("user_id", "movie_id", F.lit(1).alias("position"))

@@ -43,6 +43,8 @@ class CatalogueBlock:
     tags: pa.Array            # vocabulary
     weights: np.ndarray       # tag sets x tags: 1 / size of the set for its tags
     by_id: np.ndarray         # positions in order of id
+    stride: float             # more than offsets differ
+    places: np.ndarray        # rising over the whole block: tag set times stride, less offset
 
     @classmethod
     def of(cls, movies: pd.DataFrame) -> CatalogueBlock:
@@ -58,8 +60,9 @@ class CatalogueBlock:
         for tags, row in sets.items():
             for tag in tags:
                 weights[row, place[tag]] = 1 / len(tags)
+        stride = float(np.ptp(offsets)) + 3
         return cls(ids[order], offsets[order], np.searchsorted(codes[order], np.arange(len(sets) + 1)),
-                   pa.array(vocabulary, pa.string()), weights, np.argsort(ids[order]))
+                   pa.array(vocabulary, pa.string()), weights, np.argsort(ids[order]), stride, codes[order] * stride - offsets[order])
 
     def positions(self, movie_ids: np.ndarray) -> np.ndarray:
         """Where those of the given movies stand that are in this block."""
@@ -90,12 +93,8 @@ class CatalogueBlock:
 
     def _above(self, bounds: np.ndarray) -> np.ndarray:
         """For each tag set, the end of its movies whose offset is above the set's bound."""
-        low, high = self.starts[:-1].copy(), self.starts[1:].copy()
-        while (open_sets := low < high).any():
-            middle = (low + high) // 2
-            above = open_sets & (self.offsets[np.minimum(middle, len(self.ids) - 1)] > bounds)
-            low, high = np.where(above, middle + 1, low), np.where(open_sets & ~above, middle, high)
-        return low
+        bounds = np.clip(bounds, self.offsets.min() - 1, self.offsets.max() + 1)
+        return np.searchsorted(self.places, np.arange(len(bounds)) * self.stride - bounds)
 
     def best(self, user_offset: float, terms: np.ndarray, rated: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and predictions of a user's k best movies apart from those at the positions ``rated``."""
