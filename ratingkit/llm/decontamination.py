@@ -11,13 +11,18 @@ counts as a space.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingkit.llm.scratch import saved
+
 LEAKS = "array<struct<item_id:long,start:int,end:int,distance:int>>"
 BLOCK_CHARS = 4_000_000
 _SPACES = str.maketrans(dict.fromkeys("\t\n\x0b\x0c\r\x85\xa0  ", " "))
@@ -106,22 +111,35 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rate: float = 0.08, text_c
 
     A passage has item_id, start, end (code points, end exclusive) and distance, at most ``rate`` edits
     per character of the item. Null and blank items and texts match nothing; items without an id are
-    searched and reported with a null id. The benchmark is searched in blocks of bounded size, each by
-    a function of its own on the text, so it may be of any size and nothing is shuffled. A column named
-    leaks is replaced.
+    searched and reported with a null id. A column named leaks is replaced.
+
+    A benchmark of up to ``BLOCK_CHARS`` characters is one function on the text. A longer one is searched in
+    blocks, one after the other: only one is in memory at a time, and each writes the passages that it finds.
     """
     items = (benchmark.select(F.col(item_column).cast("long").alias("item_id"), F.col(item_text_column).alias("text"))
              .filter("trim(text) <> ''").distinct())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(chars // BLOCK_CHARS) + 1
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    found = [_finder(items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), rate)(text) for block in range(blocks)]
-    return docs.withColumn("leaks", F.concat(*found))
+    if blocks == 1:
+        return docs.withColumn("leaks", _finder(_held(items), rate)(text))
+    key = f"row_{uuid.uuid4().hex}"
+    rows = saved(docs.withColumn(key, F.monotonically_increasing_id()))  # stored, so that every block sees the same keys
+    found = []
+    for block in range(blocks):
+        held = _held(items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block))
+        found.append(saved(rows.select(key, _finder(held, rate)(text).alias("found")).filter(F.size("found") > 0)))
+        held.destroy()
+    leaks = reduce(DataFrame.unionByName, found).groupBy(key).agg(F.flatten(F.collect_list("found")).alias("leaks"))
+    return (rows.drop("leaks").join(leaks, key, "left").drop(key)
+            .withColumn("leaks", F.coalesce("leaks", F.array().cast(LEAKS))))
+
 
+def _held(items: DataFrame) -> Broadcast:
+    return items.sparkSession.sparkContext.broadcast([(r["item_id"], plain(r["text"]).strip()) for r in items.collect()])
 
-def _finder(items: DataFrame, rate: float) -> Callable[[Column], Column]:
-    held = items.sparkSession.sparkContext.broadcast([(r["item_id"], plain(r["text"]).strip()) for r in items.collect()])
 
+def _finder(held: Broadcast, rate: float) -> Callable[[Column], Column]:
     @F.pandas_udf(LEAKS)
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = Finder([(i, t) for i, t in held.value if t], rate)

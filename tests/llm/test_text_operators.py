@@ -159,6 +159,24 @@ def test_quality_of_held_out_texts(spark):
     assert quality.quality_scores(docs, quality.fit_quality(docs, labels.limit(0))).filter("score <> 0.5").count() == 0
 
 
+def test_long_benchmarks_are_searched_in_blocks(spark, monkeypatch):
+    draw = random.Random(6)
+    items = [(k, "".join(draw.choices("abcdefg ", k=60))) for k in range(30)]
+    docs = spark.createDataFrame([(d, " -- ".join(t for _, t in items[d:d + 4]), "x") for d in range(30)] + [(90, None, None), (91, "clean", "")],
+                                 "doc_id long, text string, leaks string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        rows = decontamination.with_leaks(docs, benchmark)
+        assert rows.count() == docs.count() and rows.columns.count("leaks") == 1
+        return {r.doc_id: sorted(map(tuple, r.leaks)) for r in rows.collect()}
+
+    whole = found()
+    assert all(len(whole[d]) >= 4 for d in range(27)) and whole[90] == whole[91] == []
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
+    assert found() == whole
+
+
 def test_leaks_are_found_despite_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards quietly box"
     texts = [f"before {item} after", f"x {item.upper()}", item.replace("fox", "fix").replace("lazy ", "lazy"), "the quick brown fox", item[:40]]
