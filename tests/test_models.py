@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratingkit.models import bias
 from ratingkit.models import evaluation as ev
 from ratingkit.operators.merge import rerating_noise
-from ratingkit.operators.results import record_predictions
+from ratingkit.operators.results import record_predictions, recorded_predictions, recorded_scores
 
 MOVIES = [(10, "Ten (2001)", "A|B"), (20, "Twenty (2002)", "A"), (30, "Thirty (2003)", "B|C"),
           (40, "Forty (2004)", "(no genres listed)")]
@@ -113,7 +113,10 @@ def test_recorded_predictions_are_replaced(spark, frames, tmp_path):
     only = predicted.filter("method = 'item effect'").withColumn("prediction", F.lit(1.0))
     again = sorted(map(tuple, record_predictions(only, str(tmp_path)).collect()))
     assert again == [(m, e, r, 1.0 if m == "item effect" else p) for m, e, r, p in first]
-    scores = {r["method"]: r["rmse"] for r in spark.read.parquet(str(tmp_path / "scores")).collect()}
+    # An update that stopped before its scores were written changes nothing.
+    only.write.partitionBy("method").parquet(str(tmp_path / "predictions" / "update=3"))
+    assert sorted(map(tuple, recorded_predictions(spark, str(tmp_path)).collect())) == again
+    scores = {r["method"]: r["rmse"] for r in recorded_scores(spark, str(tmp_path)).collect()}
     assert scores["item + user effect"] == pytest.approx(EXPECTED_RMSE["item_user"], abs=1e-6)
     assert scores["item effect"] == pytest.approx(math.sqrt(sum((r - 1) ** 2 for *_, r in TEST) / len(TEST)))
 
