@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratingkit.models import similarity
 from ratingkit.models.blending import blend_by_month
 from ratingkit.models.drift import rating_drift
 from ratingkit.models.similarity import similar_movies
@@ -83,3 +84,24 @@ def test_similar_movies_do_not_depend_on_tiles(spark, monkeypatch):
             got.setdefault(r.movie_id, []).append((-round(r.similarity, 9), r.similar_id, r.n_common))
         assert got == {a: f for a, f in want.items() if f}
     assert similar_movies(frame.limit(0)).count() == 0
+
+
+def test_similar_movies_need_no_row_for_each_pair(spark, monkeypatch):
+    """A heavy user's ratings leave a task as the best movies of each movie, not as all pairs."""
+    monkeypatch.setattr("ratingkit.models.similarity.TILE_MOVIES", 40)
+    monkeypatch.setattr("ratingkit.models.similarity.TILE_PAIRS", 3)
+    draw = np.random.default_rng(2)
+    values = {u: np.round(draw.normal(0, 1, 200), 9) for u in range(12)}
+    frame = spark.createDataFrame([(u, m, float(r)) for u, own in values.items() for m, r in enumerate(own)], "user_id long, movie_id long, residual double")
+    returned, compare = [], similarity._compare
+
+    def counted(*args):
+        returned.append((found := compare(*args)).count())
+        return found
+
+    monkeypatch.setattr(similarity, "_compare", counted)
+    rows = similar_movies(frame, 2).collect()
+    whole = np.stack([*values.values()])
+    cosine = np.round(whole.T @ whole / np.sqrt(np.outer(*[(whole ** 2).sum(0)] * 2)) * 12 / 112 - 9 * np.eye(200), 9)
+    assert sorted((r.movie_id, r["rank"], r.similar_id) for r in rows) == [(m, k + 1, b) for m in range(200) for k, b in enumerate(np.argsort(-cosine[m], kind="stable")[:2])]
+    assert len(returned) > 1 and sum(returned) <= 200 * 2 * len(returned)  # of 19,900 pairs
