@@ -159,6 +159,7 @@ class PageTree(HTMLParser):
     def features(self) -> list[list[float]]:
         """One row of ``FEATURES`` per node."""
         total, out = self.nodes[0].chars or 1, []
+        place = {child: at for node in self.nodes for at, child in enumerate(node.children)}
         for k, node in enumerate(self.nodes):
             parent = self.nodes[max(node.parent, 0)]
             # A run of text is described by the element that holds it.
@@ -166,6 +167,6 @@ class PageTree(HTMLParser):
             out.append([
                 *(float(shown.tag == t) for t in TAGS), float(shown.tag in ("h1", "h2", "h3", "h4", "h5", "h6")), *shown.own, *node.above,
                 node.depth, math.log1p(node.chars), node.linked / (node.chars or 1), node.nodes / (node.chars + 1), node.runs,
-                math.log1p(node.chars / (node.runs or 1)), node.chars / total, (beside.index(k) if k and len(beside) < 200 else 0) / len(beside or [0]),
+                math.log1p(node.chars / (node.runs or 1)), node.chars / total, place.get(k, 0) / len(beside or [0]),
                 min(len(beside), 50), math.log1p((parent.chars - node.chars) / max(1, len(beside) - 1)), node.before / total, node.stops / (node.chars or 1)])
         return out

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ratingkit.llm import chat, decontamination, packing, page_text, personal_data, quality, secret_scan, token_counts, vector_search
 from ratingkit.llm.near_duplicates import MinHash, near_duplicates, without_inner_stars
-from ratingkit.llm.page_tree import PageTree
+from ratingkit.llm.page_tree import FEATURES, PageTree
 
 WORD_TOKENS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 BYTE_TOKENS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -314,3 +314,10 @@ def test_main_text_of_pages(spark):
     rows = sorted((r.page_id, r.text, r.n_chars) for r in page_text.main_text(pages, model).collect())
     text = "A & B\n\nFirst part of the text, with words.\n\nSecond part."
     assert rows == [(1, text, len(text))] * 2 + [(2, "", 0), (3, "", 0)]
+
+
+@pytest.mark.parametrize("siblings", [150, 250])
+def test_place_among_siblings_is_told_for_any_number(siblings):
+    rows = PageTree("<div>" + "<p>One.</p>" * siblings + "</div>").features()
+    places = [row[FEATURES.index("sibling")] for row in rows[2::2]]
+    assert places == [k / siblings for k in range(siblings)]
