@@ -1,13 +1,13 @@
 """Backtest of the movie and user effect model over calendar years.
 
-Every year is scored by a model fitted on all earlier years. The fits of all years are made together:
-movie effects come from sums per movie and year, and a rating takes part in the user effects of each
-later year.
+Every year is scored by a model fitted on all earlier years. The fits of all years are made together: a
+rating takes its movie's mean of every year along to its user, where the sums that the user's effects and
+errors need are added up. So ratings are shuffled twice, however many years there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..scratch import saved
@@ -24,17 +24,24 @@ def yearly_backtest(ratings: DataFrame) -> DataFrame:
     per_movie = saved(rows.groupBy("movie_id", "year").agg(F.count("*").alias("n"), F.sum("rating").alias("s")))
     years = per_movie.groupBy("year").agg(F.sum("n").alias("n_rows"))
     known = sorted(r["year"] for r in years.select("year").collect())
-    later = F.explode(F.filter(F.lit(known) if known else F.array().cast("array<int>"), lambda y: y > F.col("year")))
-
-    sums = per_movie.select("movie_id", "n", "s", later.alias("fit_year"))
-    means = saved(sums.groupBy("fit_year").agg(F.sum("n").alias("n_train"), (F.sum("s") / F.sum("n")).alias("mu")))
-    items = saved(sums.groupBy("fit_year", "movie_id").agg((F.sum("s") / F.sum("n")).alias("mean"))
-                  .join(means, "fit_year").select("fit_year", "movie_id", "mu", (F.col("mean") - F.col("mu")).alias("b_i")))
-    left = F.col("rating") - F.col("mu") - F.col("b_i")
-    users = saved(rows.select("user_id", "movie_id", "rating", later.alias("fit_year")).join(items, ["fit_year", "movie_id"])
-                  .groupBy("fit_year", "user_id").agg(F.avg(left).alias("b_u")))
-    scores = (rows.withColumnRenamed("year", "fit_year").join(items, ["fit_year", "movie_id"]).join(users, ["fit_year", "user_id"])
-              .groupBy("fit_year").agg(F.count("*").alias("n_scored"), F.sqrt(F.avg(F.pow(left - F.col("b_u"), 2))).alias("rmse")))
-    return (years.withColumnRenamed("year", "fit_year").join(means, "fit_year", "left").join(scores, "fit_year", "left")
-            .select(F.col("fit_year").alias("year"), "n_rows", F.coalesce("n_train", F.lit(0)).alias("n_train"),
-                    F.coalesce("n_scored", F.lit(0)).alias("n_scored"), "rmse"))
+    every = F.lit(known) if known else F.array().cast("array<int>")
+    place = F.array_position(every, F.col("year")).cast("int")
+
+    def earlier(name: str) -> Column:
+        """For each year, the movie's sum over all years before it."""
+        return F.transform(every, lambda year: F.aggregate("sums", F.lit(0.0), lambda total, own: total + F.when(own["year"] < year, own[name]).otherwise(0.0)))
+
+    means = F.zip_with(earlier("s"), earlier("n"), F.try_divide).alias("means")
+    items = saved(per_movie.groupBy("movie_id").agg(F.collect_list(F.struct("year", "n", "s")).alias("sums")).select("movie_id", means))
+    # From a rating's own year on: it is scored with the first mean, and takes part in the fits of the later ones.
+    dealt = (rows.join(items, "movie_id").select("user_id", "rating", place.alias("place"), F.slice("means", place, F.size("means")).alias("means"))
+             .repartition("user_id").select("user_id", "rating", "place", F.posexplode("means").alias("ahead", "mean")).filter("mean is not null"))
+    left, scored = F.col("rating") - F.col("mean"), F.col("ahead") == 0
+    users = dealt.groupBy("user_id", (F.col("place") + F.col("ahead")).alias("place")).agg(
+        F.avg(F.when(~scored, left)).alias("b_u"), F.count_if(scored).alias("n"), F.sum(F.when(scored, left)).alias("s"), F.sum(F.when(scored, left * left)).alias("q"))
+    errors = F.col("q") - 2 * F.col("b_u") * F.col("s") + F.col("n") * F.col("b_u") * F.col("b_u")
+    scores = (users.filter("b_u is not null and n > 0").groupBy("place")
+              .agg(F.sum("n").alias("n_scored"), F.sqrt(F.greatest(F.sum(errors), F.lit(0.0)) / F.sum("n")).alias("rmse")))
+    before = F.coalesce(F.sum("n_rows").over(Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))  # one row for each year
+    return (years.select("year", "n_rows", before.alias("n_train"), place.alias("place")).join(scores, "place", "left")
+            .select("year", "n_rows", "n_train", F.coalesce("n_scored", F.lit(0)).alias("n_scored"), "rmse"))

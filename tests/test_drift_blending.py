@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratingkit.models import similarity
+from ratingkit.models.backtest import yearly_backtest
 from ratingkit.models.blending import blend_by_month
 from ratingkit.models.drift import rating_drift
 from ratingkit.models.similarity import similar_movies
@@ -105,3 +106,21 @@ def test_similar_movies_need_no_row_for_each_pair(spark, monkeypatch):
     cosine = np.round(whole.T @ whole / np.sqrt(np.outer(*[(whole ** 2).sum(0)] * 2)) * 12 / 112 - 9 * np.eye(200), 9)
     assert sorted((r.movie_id, r["rank"], r.similar_id) for r in rows) == [(m, k + 1, b) for m in range(200) for k, b in enumerate(np.argsort(-cosine[m], kind="stable")[:2])]
     assert len(returned) > 1 and sum(returned) <= 200 * 2 * len(returned)  # of 19,900 pairs
+
+
+def test_backtest_shuffles_ratings_once_for_all_years(spark):
+    """Many years don't multiply the rows that are shuffled, and each year's error is that of its own fit."""
+    draw = random.Random(6)
+    rows = [(u, draw.randrange(8), draw.choice([1.0, 2.5, 4.0, 5.0]), dt.datetime(1990 + draw.randrange(12), 5, 5)) for u in range(20) for _ in range(12)]
+    found = yearly_backtest(spark.createDataFrame(rows, RATINGS))
+    got = {r.year: r for r in found.collect()}
+    for year in {r[3].year for r in rows}:
+        past, errors = [r for r in rows if r[3].year < year], []
+        mean = lambda values: sum(values) / len(values)
+        b_i = {m: mean([r[2] for r in past if r[1] == m]) for m in {r[1] for r in past}}
+        b_u = {u: mean([r[2] - b_i[r[1]] for r in past if r[0] == u]) for u in {r[0] for r in past}}
+        errors = [(r[2] - b_i[r[1]] - b_u[r[0]]) ** 2 for r in rows if r[3].year == year and r[0] in b_u and r[1] in b_i]
+        assert (got[year].n_train, got[year].n_scored) == (len(past), len(errors))
+        assert got[year].rmse == (pytest.approx(mean(errors) ** 0.5) if errors else None)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression") > plan.index("Generate posexplode")  # further down, so before it
