@@ -127,3 +127,12 @@ def test_noise_of_ratings_given_again(spark):
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at string").withColumn("rated_at", F.col("rated_at").cast("timestamp"))
     assert tuple(rerating_noise(ratings).first()) == (2, 4, 1.0)
     assert tuple(rerating_noise(ratings.limit(1)).first()) == (0, 0, None)
+
+
+def test_user_tag_sums_are_added_up_by_user(spark):
+    """No task holds the sums of all users who rated one movie: rows are dealt by user before tags are counted."""
+    movies = spark.createDataFrame([(1, "a", "X|Y"), (2, "b", "Y")], "movie_id long, title string, genres string")
+    rows = spark.createDataFrame([(u, m, float(u)) for u in range(9) for m in (1, 1, 2)], "user_id long, movie_id long, residual double")
+    stats = bias.user_tag_stats(rows, movies)
+    assert sorted(map(tuple, stats.collect())) == sorted((u, tag, n, u * float(n)) for u in range(9) for tag, n in (("X", 2), ("Y", 3)))
+    assert "RepartitionByExpression [user_id" in stats._jdf.queryExecution().optimizedPlan().toString()
