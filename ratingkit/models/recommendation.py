@@ -122,7 +122,7 @@ class CatalogueBlock:
 
 def catalogue(model: TagModel) -> DataFrame:
     """``(movie_id, offset, tags)`` of the model's movies, as a written table."""
-    return saved(model.effects.items.join(model.movie_tags, "movie_id", "left").select(
+    return saved(model.effects.items.select(
         "movie_id", (model.effects.mu + F.col("b_i")).alias("offset"), F.sort_array(F.coalesce("tags", F.array().cast("array<string>"))).alias("tags")))
 
 

@@ -94,7 +94,8 @@ def user_tag_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's mean residual over movies carrying each tag (penalty 0)."""
     t = RatingTables(spark, data_dir)
     train = _train(t)
-    stats = bias.user_tag_stats(bias.residuals(train, bias.fit_bias(train)), t.movies())
+    effects = bias.fit_bias(train)
+    stats = bias.user_tag_stats(bias.residuals(train, effects), t.movies(), bias.user_tasks(effects))
     return bias.user_tag_effects(stats, 0.0)
 
 

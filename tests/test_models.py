@@ -136,3 +136,16 @@ def test_user_tag_sums_are_added_up_by_user(spark):
     stats = bias.user_tag_stats(rows, movies)
     assert sorted(map(tuple, stats.collect())) == sorted((u, tag, n, u * float(n)) for u in range(9) for tag, n in (("X", 2), ("Y", 3)))
     assert "RepartitionByExpression [user_id" in stats._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tag_model_deals_users_by_number_of_ratings(spark, frames, monkeypatch):
+    """Tasks get a bounded number of ratings, not as many as fit a shuffle partition, and predictions stay."""
+    train, movies, test = frames
+    monkeypatch.setattr(bias, "TASK_ROWS", 1)
+    model = bias.fit_tag_model(train, movies)
+    assert model.tasks == len(TRAIN) + 1
+    stats = bias.user_tag_stats(bias.residuals(train, model.effects), movies, model.tasks)
+    rows = bias.with_tag_inputs(test, model)
+    assert stats.rdd.getNumPartitions() == rows.rdd.getNumPartitions() == model.tasks
+    got = {r["event_id"]: r["p"] for r in rows.select("event_id", bias.predictions(rows, "user_tag", 1.0).alias("p")).collect()}
+    assert [got[event] for event in (1, 2, 3, 4)] == pytest.approx(EXPECTED["user_tag", 1.0])
