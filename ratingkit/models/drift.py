@@ -3,32 +3,36 @@
 An intercept and shrunken effects of movies, users and months are fitted together by least squares. A
 user's effect follows directly from the others, so only these are searched for, by conjugate gradients.
 Moving all movies, or all months, up and the intercept down hardly changes the fit, which would slow
-the search; each step therefore solves for the three common levels exactly. A step reads the ratings
-once and shuffles sums. The number of steps depends on how entangled the effects are, hardly on the
+the search; each step therefore solves for the three common levels exactly. The ratings are dealt by user
+once. A step then reads them once and shuffles only sums. The number of steps depends on how entangled the effects are, hardly on the
 number of rows.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_month
-from ..scratch import discard, saved
+from ..scratch import discard, saved, saved_by
 
 INTERCEPT, MOVIE, MONTH = range(3)
+# Ratings whose users one task handles.
+TASK_ROWS = 1_000_000
+# The effects of so many movies are sent to all tasks; those of a larger catalogue are joined by a shuffle.
+SENT_MOVIES = 2_000_000
 
 
 def _sums_less_users(cells: DataFrame, value: Column, penalty: float) -> DataFrame:
     """``(part, id, q)``: the value added up for the intercept, each movie and each month, after taking
     from each user's rows what the user's effect explains."""
-    cells = cells.withColumn("v", value)
-    users = saved(cells.groupBy("user_id").agg((F.sum("v") / (F.sum("n") + penalty)).alias("share")))
+    own = Window.partitionBy("user_id")
+    cells = cells.withColumn("v", value).withColumn("share", F.sum("v").over(own) / (F.sum("n").over(own) + penalty))
     left = F.col("v") - F.col("n") * F.col("share")
     parts = F.array(*(F.struct(F.lit(part).alias("part"), key.cast("long").alias("id"), left.alias("v"))
                       for part, key in ((INTERCEPT, F.lit(0)), (MOVIE, F.col("movie_id")), (MONTH, F.col("month")))))
-    return cells.join(users, "user_id").select(F.inline(parts)).groupBy("part", "id").agg(F.sum("v").alias("q"))
+    return cells.select(F.inline(parts)).groupBy("part", "id").agg(F.sum("v").alias("q"))
 
 
 def _by_part(unknowns: DataFrame, **sums: str) -> dict[str, np.ndarray]:
@@ -52,6 +56,7 @@ def month_effects(cells: DataFrame, mean: float, penalty: float, tolerance: floa
         "part", "id", own.alias("own"), (F.col("n") + own).alias("d"), F.lit(0.0).alias("x"), F.col("q").alias("r")))
     sums = _by_part(unknowns, n="1", r="r", rr="r * r / d")
     free = cells.groupBy("user_id").agg(F.sum("n").alias("n")).agg(F.sum(F.col("n") * penalty / (F.col("n") + penalty))).first()[0]
+    sent = sums["n"][MOVIE] <= SENT_MOVIES
     levels = np.linalg.inv(np.full((3, 3), free) + penalty * np.diag([0.0, sums["n"][MOVIE], sums["n"][MONTH]]))
 
     def direction(shift: np.ndarray) -> Column:
@@ -65,8 +70,9 @@ def month_effects(cells: DataFrame, mean: float, penalty: float, tolerance: floa
         held = saved(unknowns)
         p = {part: held.filter(F.col("part") == part) for part in range(3)}
         common = p[INTERCEPT].first()["p"]
-        steps = (cells.join(p[MOVIE].select(F.col("id").alias("movie_id"), F.col("p").alias("p_i")), "movie_id")
-                 .join(p[MONTH].select(F.col("id").alias("month"), F.col("p").alias("p_t")), "month"))
+        movies = p[MOVIE].select(F.col("id").alias("movie_id"), F.col("p").alias("p_i"))
+        steps = (cells.join(F.broadcast(movies) if sent else movies, "movie_id")
+                 .join(F.broadcast(p[MONTH].select(F.col("id").alias("month"), F.col("p").alias("p_t"))), "month"))
         q = _sums_less_users(steps, F.col("n") * (F.col("p_i") + F.col("p_t") + common), penalty)
         tried = saved(held.join(q, ["part", "id"]).withColumn("q", F.col("q") + F.col("own") * F.col("p")))
         sums = _by_part(tried, pq="p * q", r="r", q="q", rr="r * r / d", rq="r * q / d", qq="q * q / d")
@@ -89,8 +95,10 @@ def rating_drift(ratings: DataFrame, penalty: float = 2.0, tolerance: float = 1e
     Rows without a movie, rating or time are left out.
     """
     month = F.unix_date(utc_month(F.col("rated_at"))).cast("long")
-    cells = saved(ratings.filter("movie_id is not null and rating is not null and rated_at is not null")
-                  .groupBy("user_id", "movie_id", month.alias("month")).agg(F.count("*").alias("n"), F.sum("rating").alias("s")))
+    given = ratings.filter("movie_id is not null and rating is not null and rated_at is not null")
+    tasks = max(given.count() // TASK_ROWS + 1, ratings.sparkSession.sparkContext.defaultParallelism)
+    cells = saved_by(given.select("user_id", "movie_id", month.alias("month"), "rating").repartition(tasks, "user_id")
+                     .groupBy("user_id", "movie_id", "month").agg(F.count("*").alias("n"), F.sum("rating").alias("s")), "user_id", tasks)
     months = saved(cells.groupBy("month").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
     total = months.agg(F.sum("n").alias("n"), F.sum("s").alias("s")).first()
     mean = total["s"] / total["n"] if total["n"] else 0.0

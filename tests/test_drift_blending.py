@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingkit.models import similarity
+from ratingkit.models import drift, similarity
 from ratingkit.models.backtest import yearly_backtest
 from ratingkit.models.blending import blend_by_month
 from ratingkit.models.drift import rating_drift
@@ -37,6 +37,24 @@ def test_drift_matches_least_squares(spark):
         assert got[month].n == len(own) and got[month].mean_rating == pytest.approx(own.mean())
 
 
+def test_drift_shuffles_ratings_once(spark, monkeypatch):
+    """The steps of the search add up ratings where they lie, whether or not the movies' effects are sent to all tasks."""
+    draw = random.Random(5)
+    ratings = spark.createDataFrame([(u, draw.randrange(9), draw.choice([1.0, 3.0, 5.0]), dt.datetime(2001, 1 + draw.randrange(6), 5)) for u in range(20) for _ in range(9)], RATINGS)
+    plans, sums = [], drift._sums_less_users
+
+    def planned(*args):
+        found = sums(*args)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(drift, "_sums_less_users", planned)
+    sent = rating_drift(ratings).orderBy("month").collect()
+    assert len(plans) > 2 and all("hashpartitioning(user_id" not in plan and "hashpartitioning(movie_id" not in plan for plan in plans)
+    monkeypatch.setattr(drift, "SENT_MOVIES", 0)
+    assert [r.level for r in rating_drift(ratings).orderBy("month").collect()] == pytest.approx([r.level for r in sent], abs=1e-6)
+
+
 def test_drift_without_ratings(spark):
     assert rating_drift(spark.createDataFrame([], RATINGS)).count() == 0
 
