@@ -35,18 +35,8 @@ def _places(users: DataFrame, block: CatalogueBlock) -> DataFrame:
     shared = users.sparkSession.sparkContext.broadcast(block)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        movies = shared.value
         for batch in batches:
-            out = []
-            for row in range(len(batch)):
-                one = batch.slice(row, 1)
-                user = {c: one.column(c)[0] for c in ("user_id", "b_u", "rated", "liked")}
-                terms = movies.terms(one.column("tags"), one.column("effects"))[0]
-                rated = movies.positions(user["rated"].values.to_numpy())
-                out += [(user["user_id"].as_py(), liked["movie_id"], movies.ahead(liked["movie_id"], liked["score"], user["b_u"].as_py(), terms, rated))
-                        for liked in user["liked"].as_py()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)] if out else [pa.array([], pa.int64())] * 3,
-                                             ["user_id", "movie_id", "ahead"])
+            yield from shared.value.ahead(batch)
 
     found = saved(users.mapInArrow(count, "user_id long, movie_id long, ahead long"))
     shared.destroy()

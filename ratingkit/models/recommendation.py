@@ -1,9 +1,10 @@
 """The best unrated movies for every user, without scoring every movie for every user.
 
 A prediction is the mean, the user's and the movie's offsets, and a term that depends only on the user and
-on the movie's tags. So within a tag set, movies rank alike for everyone, by their offsets. A user visits
-tag sets from the one with the highest possible prediction down, takes the best unrated movies of each,
-and stops at the first set that cannot reach the k-th best so far.
+on the movie's tags. So within a tag set, movies rank alike for everyone, by their offsets. Most movies
+can't lead anybody's list, as others with fewer tags and higher offsets come before them for every user. The
+rest is found once. Users are then compared with its tag sets, many at a time, and with the movies of the
+few sets that reach their k-th best.
 
 The catalogue goes to the tasks in blocks of a fixed size, so that its size doesn't matter; a usual one is
 a single block. Users are never joined to movies.
@@ -31,11 +32,16 @@ DECIMALS = 9
 SLACK = 2 * 10.0 ** -DECIMALS
 # User terms held at once: users of a chunk times tag sets.
 CHUNK_TERMS = 4_000_000
+# Places are counted for this many liked movies at once, and this many pairs of one and a tag set, at most.
+CHUNK_PAIRS = 500
+COUNTED_TERMS = 1_000_000
+# Rated movies that a user may have among the leading ones.
+SPARE = 10
 
 
 @dataclass
 class CatalogueBlock:
-    """Movies by tag set, and within a set by falling offset."""
+    """Movies by tag set, the largest set first, and within a set by falling offset."""
 
     ids: np.ndarray
     offsets: np.ndarray       # mean plus movie offset
@@ -52,23 +58,56 @@ class CatalogueBlock:
         sets, codes = {}, np.zeros(len(movies), np.int64)
         for row, tags in enumerate(movies["tags"]):
             codes[row] = sets.setdefault(tuple(tags), len(sets))
-        ids, offsets = movies["movie_id"].to_numpy(), movies["offset"].to_numpy()
-        order = np.lexsort((ids, -offsets, codes))
         vocabulary = sorted({tag for tags in sets for tag in tags})
         place = {tag: k for k, tag in enumerate(vocabulary)}
         weights = np.zeros((len(sets), len(vocabulary)))
         for tags, row in sets.items():
             for tag in tags:
                 weights[row, place[tag]] = 1 / len(tags)
+        return cls._sorted(movies["movie_id"].to_numpy(), movies["offset"].to_numpy(), codes, pa.array(vocabulary, pa.string()), weights)
+
+    @classmethod
+    def _sorted(cls, ids: np.ndarray, offsets: np.ndarray, codes: np.ndarray, tags: pa.Array, weights: np.ndarray) -> CatalogueBlock:
+        by_size = np.argsort(-np.bincount(codes, minlength=len(weights)), kind="stable")
+        codes, weights = np.argsort(by_size)[codes], weights[by_size]
+        order = np.lexsort((ids, -offsets, codes))
         stride = float(np.ptp(offsets)) + 3
-        return cls(ids[order], offsets[order], np.searchsorted(codes[order], np.arange(len(sets) + 1)),
-                   pa.array(vocabulary, pa.string()), weights, np.argsort(ids[order]), stride, codes[order] * stride - offsets[order])
+        return cls(ids[order], offsets[order], np.searchsorted(codes[order], np.arange(len(weights) + 1)),
+                   tags, weights, np.argsort(ids[order]), stride, codes[order] * stride - offsets[order])
 
-    def positions(self, movie_ids: np.ndarray) -> np.ndarray:
-        """Where those of the given movies stand that are in this block."""
+    def leading(self, count: int) -> CatalogueBlock:
+        """The movies that can be among anybody's first ``count``. Each of the others has so many of these before it, for every user.
+
+        The term of a tag set is the mean of its tags' effects. Of any two parts of the set, one has a term at least
+        as high, whoever the user is. So where both parts have ``count`` movies with higher offsets, the set's movie is never needed.
+        """
+        last = self.starts[:-1] + count - 1
+        own = np.where(last < self.starts[1:], self.offsets[np.minimum(last, len(self.offsets) - 1)], -np.inf)
+        levels, tag_sets, known = own.copy(), [frozenset(np.flatnonzero(row).tolist()) for row in self.weights], {}
+        for row in sorted(range(len(tag_sets)), key=lambda row: len(tag_sets[row])):
+            tags = tag_sets[row]
+            if len(tags) > 1:
+                alone = {tag: known.get(frozenset([tag]), -np.inf) for tag in tags}
+                levels[row] = max(own[row], min(alone.values()), *(min(level, known.get(tags - {tag}, -np.inf)) for tag, level in alone.items()))
+            known[tags] = levels[row]
+        codes = np.repeat(np.arange(len(tag_sets)), np.diff(self.starts))
+        # Of equal offsets in a set, those with the lowest ids come first for everyone.
+        behind = (np.arange(len(codes)) > last[codes]) & (self.offsets == own[codes])
+        kept = (self.offsets >= levels[codes] - SLACK) & ~behind
+        rows, codes = np.unique(codes[kept], return_inverse=True)
+        return self._sorted(self.ids[kept], self.offsets[kept], codes, self.tags, self.weights[rows])
+
+    def positions(self, movie_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the given movies are in this block, and where those stand."""
         at = np.minimum(np.searchsorted(self.ids, movie_ids, sorter=self.by_id), len(self.ids) - 1)
         found = self.by_id[at]
-        return found[self.ids[found] == movie_ids]
+        known = np.flatnonzero(self.ids[found] == movie_ids)
+        return known, found[known]
+
+    def rated(self, lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the position of every movie of this block in lists of ids."""
+        known, positions = self.positions(lists.flatten().to_numpy())
+        return pc.list_parent_indices(lists).to_numpy()[known], positions
 
     def terms(self, tags: pa.ListArray, effects: pa.ListArray) -> np.ndarray:
         """The tag term of every user (a list of tags and one of effects) for every tag set."""
@@ -78,46 +117,95 @@ class CatalogueBlock:
         per_user[rows[columns >= 0], columns[columns >= 0]] = effects.flatten().to_numpy()[columns >= 0]
         return per_user @ self.weights.T
 
-    def ahead(self, movie_id: int, score: float, user_offset: float, terms: np.ndarray, rated: np.ndarray) -> int:
-        """How many movies stand before the given one for a user, apart from those at the positions ``rated``."""
-        # Scores well above or below are told apart by a search in each tag set, and only close ones are compared.
-        clear, close = (self._above(score - user_offset - terms + slack) for slack in (SLACK, -SLACK))
-        near = np.repeat(clear - np.cumsum(close - clear) + close - clear, close - clear) + np.arange((close - clear).sum())
-        before = [0, 0]
-        for k, rows in enumerate((near, rated)):
-            tag_sets = np.searchsorted(self.starts, rows, side="right") - 1
-            scores = np.round(self.offsets[rows] + user_offset + terms[tag_sets], DECIMALS)
-            wanted = round(score, DECIMALS)
-            before[k] = int(np.count_nonzero((scores > wanted) | ((scores == wanted) & (self.ids[rows] < movie_id))))
-        return int((clear - self.starts[:-1]).sum()) + before[0] - before[1]
-
-    def _above(self, bounds: np.ndarray) -> np.ndarray:
-        """For each tag set, the end of its movies whose offset is above the set's bound."""
+    def _above(self, bounds: np.ndarray, tag_sets: np.ndarray) -> np.ndarray:
+        """For each of the tag sets, the end of its movies whose offset is above the bound."""
         bounds = np.clip(bounds, self.offsets.min() - 1, self.offsets.max() + 1)
-        return np.searchsorted(self.places, np.arange(len(bounds)) * self.stride - bounds)
-
-    def best(self, user_offset: float, terms: np.ndarray, rated: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and predictions of a user's k best movies apart from those at the positions ``rated``."""
-        bounds = self.offsets[self.starts[:-1]] + user_offset + terms
-        ids, scores, floor = np.zeros(0, np.int64), np.zeros(0), -np.inf
-        for tag_set in np.argsort(-bounds, kind="stable"):
-            if bounds[tag_set] < floor - SLACK:
-                break
-            first, last = self.starts[tag_set], self.starts[tag_set + 1]
-            own = rated[(rated >= first) & (rated < last)]
-            # Unless many of them are rated, the first few movies decide; equal offsets go on.
-            end = min(first + k + len(own), last)
-            end = first + np.searchsorted(-self.offsets[first:last], -self.offsets[end - 1] + SLACK, side="right")
-            unrated = np.ones(end - first, bool)
-            unrated[own[own < end] - first] = False
-            ids = np.concatenate([ids, self.ids[first:end][unrated]])
-            scores = np.concatenate([scores, self.offsets[first:end][unrated] + user_offset + terms[tag_set]])
-            rounded = np.round(scores, DECIMALS)
-            order = np.lexsort((ids, -rounded))[:k]
-            ids, scores = ids[order], scores[order]
-            if len(ids) == k:
-                floor = rounded[order[-1]]
-        return ids, scores
+        return np.searchsorted(self.places, tag_sets * self.stride - bounds)
+
+    def ahead(self, users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """(user_id, movie_id, ahead): how many movies that a user hasn't rated stand before each of the user's liked ones."""
+        chunk = max(1, CHUNK_TERMS // len(self.weights))
+        # Room at the end lets a bisection look beyond the last movie.
+        places = np.append(self.places, np.full(2 * int(np.diff(self.starts).max()), np.inf))
+        for start in range(0, len(users), chunk):
+            some = users.slice(start, chunk)
+            terms, user_offsets = self.terms(some.column("tags"), some.column("effects")), some.column("b_u").to_numpy()
+            liked, owner = some.column("liked").flatten(), pc.list_parent_indices(some.column("liked")).to_numpy()
+            movie_ids, scores = (pc.struct_field(liked, name).to_numpy() for name in ("movie_id", "score"))
+            before = -self._rated_before(terms, user_offsets, some.column("rated"), owner, movie_ids, scores)
+            step = min(max(1, COUNTED_TERMS // len(self.weights)), CHUNK_PAIRS)
+            for first in range(0, len(owner), step):
+                own = slice(first, first + step)
+                before[own] += self._before(places, terms[owner[own]], user_offsets[owner[own]], movie_ids[own], scores[own])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (some.column("user_id").to_numpy()[owner], movie_ids, before)], ["user_id", "movie_id", "ahead"])
+
+    def _rated_before(self, terms: np.ndarray, user_offsets: np.ndarray, lists: pa.ListArray, owner: np.ndarray, movie_ids: np.ndarray,
+                      scores: np.ndarray) -> np.ndarray:
+        """How many movies that the owner has rated stand before each of the given ones."""
+        raters, rated = self.rated(lists)
+        tag_sets = np.searchsorted(self.starts, rated, side="right") - 1
+        values = np.concatenate([scores, self.offsets[rated] + user_offsets[raters] + terms[raters, tag_sets]])
+        users, is_rated = np.concatenate([owner, raters]), np.arange(len(values)) >= len(owner)
+        order = np.lexsort((np.concatenate([movie_ids, self.ids[rated]]), -np.round(values, DECIMALS), users))
+        reached = np.empty(len(order), np.int64)
+        reached[order] = np.cumsum(is_rated[order])
+        return reached[:len(owner)] - np.searchsorted(np.sort(raters), owner)
+
+    def _before(self, places: np.ndarray, terms: np.ndarray, user_offsets: np.ndarray, movie_ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """How many movies of the block, rated or not, stand before each of the given ones, which have a row of terms each."""
+        # Scores well above are counted by bisecting all tag sets at once, and only close ones are compared.
+        every = np.arange(terms.shape[1])
+        bounds = np.clip((scores - user_offsets)[:, None] - terms, self.offsets.min() - 1, self.offsets.max() + 1)
+        keys, sizes = every * self.stride - bounds, np.diff(self.starts)
+        steps = 1 << np.arange(int(sizes[0]).bit_length())[::-1]
+        clear, found = keys - SLACK, np.tile(self.starts[:-1], (len(terms), 1))
+        for step in steps:
+            n = np.count_nonzero(sizes >= step)
+            found[:, :n] += (places[found[:, :n] + (step - 1)] < clear[:, :n]) * step
+        row, tag_set = np.nonzero(places[found] <= keys + SLACK)
+        first = found[row, tag_set]
+        n = np.searchsorted(self.places, keys[row, tag_set] + SLACK, side="right") - first
+        movies, row, tag_set = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()), np.repeat(row, n), np.repeat(tag_set, n)
+        near, wanted = np.round(self.offsets[movies] + user_offsets[row] + terms[row, tag_set], DECIMALS), np.round(scores, DECIMALS)[row]
+        before = (near > wanted) | ((near == wanted) & (self.ids[movies] < movie_ids[row]))
+        return found.sum(axis=1) - self.starts[:-1].sum() + np.bincount(row[before], minlength=len(terms))
+
+    def best(self, users: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        """(user_id, rank, movie_id, prediction): the k best movies that each of the users hasn't rated."""
+        chunk = max(1, CHUNK_TERMS // len(self.weights))
+        for start in range(0, len(users), chunk):
+            yield from self._best(users.slice(start, chunk), k)
+
+    def _best(self, users: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+        user_ids, user_offsets = users.column("user_id").to_numpy(), users.column("b_u").to_numpy()
+        terms, (raters, rated) = self.terms(users.column("tags"), users.column("effects")), self.rated(users.column("rated"))
+        # A user's k best are no worse than the first movies of the k best tag sets, or of more sets if some of those are rated.
+        firsts, wanted = self.offsets[self.starts[:-1]] + terms, k + np.bincount(raters, minlength=len(users))
+        n_sets = firsts.shape[1]
+        depth = min(int(wanted.max()), n_sets)
+        highest = np.sort(np.partition(firsts, n_sets - depth, axis=1)[:, n_sets - depth:], axis=1)
+        floors = np.where(wanted <= n_sets, highest[np.arange(len(users)), depth - np.minimum(wanted, depth)], -np.inf) - SLACK
+        owners, tag_sets = np.nonzero(firsts >= floors[:, None])
+        first = self.starts[tag_sets]
+        counts = np.maximum(self._above(floors[owners] - terms[owners, tag_sets], tag_sets) - first, 0)
+        rated_keys, reached = np.sort(raters * len(self.ids) + rated), np.cumsum(np.bincount(owners, counts, len(users)))
+        start = 0
+        while start < len(users):  # as many users at once as have a bounded number of movies to compare
+            end = max(start + 1, int(np.searchsorted(reached, (reached[start - 1] if start else 0) + CHUNK_TERMS, side="right")))
+            own = slice(*np.searchsorted(owners, [start, end]))
+            at, n = np.repeat(np.arange(own.start, own.stop), counts[own]), counts[own]
+            movies, owner = np.repeat(first[own] - np.cumsum(n) + n, n) + np.arange(n.sum()), owners[at]
+            if len(rated_keys):
+                keys = owner * len(self.ids) + movies
+                unrated = rated_keys[np.minimum(np.searchsorted(rated_keys, keys), len(rated_keys) - 1)] != keys
+                at, movies, owner = at[unrated], movies[unrated], owner[unrated]
+            scores = self.offsets[movies] + user_offsets[owner] + terms[owner, tag_sets[at]]
+            order = np.lexsort((self.ids[movies], -np.round(scores, DECIMALS), owner))
+            rank = np.arange(len(order)) - np.searchsorted(owner[order], owner[order]) + 1
+            order, rank = order[rank <= k], rank[rank <= k]
+            yield pa.RecordBatch.from_arrays([pa.array(user_ids[owner[order]]), pa.array(rank, pa.int32()), pa.array(self.ids[movies[order]]),
+                                              pa.array(scores[order])], ["user_id", "rank", "movie_id", "prediction"])
+            start = end
 
 
 def catalogue(model: TagModel) -> DataFrame:
@@ -149,24 +237,18 @@ def rated_movies(ratings: DataFrame) -> DataFrame:
 
 
 def _search(users: DataFrame, block: CatalogueBlock, k: int) -> DataFrame:
-    """(user_id, movie_id, prediction): every user's k best movies of a block."""
-    shared = users.sparkSession.sparkContext.broadcast(block)
+    """(user_id, rank, movie_id, prediction): every user's k best movies of a block."""
+    # Few users have rated many of the movies that lead somebody's list. They are compared with the whole block.
+    shared = users.sparkSession.sparkContext.broadcast((block, block.leading(k + SPARE)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        catalogue = shared.value
-        chunk = max(1, CHUNK_TERMS // len(catalogue.weights))
-        for whole in batches:
-            for start in range(0, len(whole), chunk):
-                batch = whole.slice(start, chunk)
-                user_ids, user_offsets = batch.column("user_id").to_numpy(), batch.column("b_u").to_numpy()
-                terms, rated = catalogue.terms(batch.column("tags"), batch.column("effects")), batch.column("rated")
-                found = [catalogue.best(user_offsets[row], terms[row], catalogue.positions(rated[row].values.to_numpy()), k)
-                         for row in range(len(batch))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(user_ids, [len(ids) for ids, _ in found])), pa.array(np.concatenate([ids for ids, _ in found])),
-                     pa.array(np.concatenate([scores for _, scores in found]))], ["user_id", "movie_id", "prediction"])
-
-    out = saved(users.mapInArrow(search, "user_id long, movie_id long, prediction double"))
+        whole, leading = shared.value
+        for batch in batches:
+            few = np.bincount(leading.rated(batch.column("rated"))[0], minlength=len(batch)) <= SPARE
+            yield from leading.best(batch.filter(pa.array(few)), k)
+            yield from whole.best(batch.filter(pa.array(~few)), k)
+
+    out = saved(users.mapInArrow(search, "user_id long, rank int, movie_id long, prediction double"))
     shared.destroy()
     return out
 
@@ -184,6 +266,8 @@ def recommend(model: TagModel, ratings: DataFrame, lam: float = 0.0, k: int = 10
     discard(users, movies)
     if not found:
         return ratings.sparkSession.createDataFrame([], "user_id long, rank int, movie_id long, prediction double")
+    if len(found) == 1:
+        return found[0]
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc(F.round("prediction", DECIMALS)), "movie_id"))
     return (reduce(DataFrame.unionByName, found).withColumn("rank", rank).filter(F.col("rank") <= k)
             .select("user_id", "rank", "movie_id", "prediction"))

@@ -2,8 +2,12 @@
 
 import random
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
 from ratingkit.models import bias
-from ratingkit.models.recommendation import recommend
+from ratingkit.models.recommendation import CatalogueBlock, recommend
 from ratingkit.operators.keys import training_rows
 
 
@@ -33,3 +37,46 @@ def test_recommendations_match_scoring_all_pairs(spark):
     assert 99 not in want or not want[99]
     empty = ratings.limit(0)
     assert recommend(bias.fit_tag_model(empty, movies), empty).count() == 0
+
+
+def _catalogue_and_users():
+    """Many tag sets, of which the smaller ones have better movies, and users with 0 to 5 tag effects."""
+    draw = random.Random(4)
+    tags = [sorted(draw.sample("ABCDEFGH", draw.randint(0, 5))) for _ in range(900)] + [[t] for t in "ABCDEFGH" for _ in range(15)]
+    movies = pd.DataFrame({"movie_id": range(len(tags)), "offset": [round(draw.uniform(1, 3), 1) + (len(t) == 1) for t in tags], "tags": tags})
+    users = []
+    for user in range(40):
+        own = draw.sample("ABCDEFGHI", user % 6)
+        rated = draw.sample(range(2000), 30) + (list(range(900, 930)) if user % 8 == 0 else [])
+        users.append({"user_id": user, "b_u": draw.uniform(-1, 1), "tags": own, "effects": [draw.gauss(0, 1) for _ in own], "rated": sorted(set(rated))})
+
+    def order(user):
+        effects = dict(zip(user["tags"], user["effects"]))
+        scores = [(-round(o + user["b_u"] + (sum(effects.get(t, 0) for t in ts) / len(ts) if ts else 0), 9), m) for m, o, ts in movies.itertuples(index=False)]
+        return sorted(pair for pair in scores if pair[1] not in user["rated"])
+
+    schema = pa.schema([("user_id", pa.int64()), ("b_u", pa.float64()), ("tags", pa.list_(pa.string())), ("effects", pa.list_(pa.float64())), ("rated", pa.list_(pa.int64()))])
+    return CatalogueBlock.of(movies), pa.RecordBatch.from_pylist(users, schema), [order(user) for user in users]
+
+
+def test_few_tag_sets_are_searched_for_most_users():
+    block, users, orders = _catalogue_and_users()
+    leading = block.leading(10)
+    assert len(leading.weights) < len(block.weights) / 4
+    few = np.bincount(leading.rated(users.column("rated"))[0], minlength=len(users)) <= 5
+    assert 0 < few.sum() < len(few)
+    for part, chosen in ((leading, few), (block, ~few)):
+        got = {}
+        for user, rank, movie in (row for found in part.best(users.filter(pa.array(chosen)), 5) for row in zip(*(c.to_pylist() for c in found.columns[:3]))):
+            got.setdefault(user, []).append(movie)
+            assert rank == len(got[user])
+        assert got == {user: [movie for _, movie in orders[user][:5]] for user in np.flatnonzero(chosen)}
+
+
+def test_places_are_counted_for_many_users_at_once():
+    block, users, orders = _catalogue_and_users()
+    places = [(0, 7, len(order) - 1) for order in orders]
+    liked = [[{"movie_id": order[at][1], "score": -order[at][0]} for at in own] for order, own in zip(orders, places)]
+    asked = users.append_column("liked", pa.array(liked, pa.list_(pa.struct([("movie_id", pa.int64()), ("score", pa.float64())]))))
+    counted = [found.column("ahead").to_pylist() for found in block.ahead(asked)]
+    assert counted == [[at for own in places for at in own]]
