@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -32,9 +32,13 @@ DECIMALS = 9
 SLACK = 2 * 10.0 ** -DECIMALS
 # User terms held at once: users of a chunk times tag sets.
 CHUNK_TERMS = 4_000_000
-# Places are counted for this many liked movies at once, and this many pairs of one and a tag set, at most.
-CHUNK_PAIRS = 500
-COUNTED_TERMS = 1_000_000
+# Places are counted for this many liked movies at once.
+CHUNK_PLACES = 4000
+SETS_AT_ONCE = 32
+# Movies of tag sets up to this size are compared one by one. A byte can count those of SETS_AT_ONCE sets.
+SMALL_SET = 7
+# Steps for each movie of a larger set by which its offsets are looked up.
+CELLS = 8
 # Rated movies that a user may have among the leading ones.
 SPARE = 10
 
@@ -109,13 +113,17 @@ class CatalogueBlock:
         known, positions = self.positions(lists.flatten().to_numpy())
         return pc.list_parent_indices(lists).to_numpy()[known], positions
 
-    def terms(self, tags: pa.ListArray, effects: pa.ListArray) -> np.ndarray:
-        """The tag term of every user (a list of tags and one of effects) for every tag set."""
+    def effects(self, tags: pa.ListArray, effects: pa.ListArray) -> np.ndarray:
+        """Every user's effect of each tag of the vocabulary, from a list of tags and one of effects."""
         per_user = np.zeros((len(tags), len(self.tags)))
         known = pc.index_in(tags.flatten().cast(pa.string()), value_set=self.tags)
         rows, columns = pc.list_parent_indices(tags).to_numpy(), pc.fill_null(known, -1).to_numpy()
         per_user[rows[columns >= 0], columns[columns >= 0]] = effects.flatten().to_numpy()[columns >= 0]
-        return per_user @ self.weights.T
+        return per_user
+
+    def terms(self, tags: pa.ListArray, effects: pa.ListArray) -> np.ndarray:
+        """The tag term of every user (a list of tags and one of effects) for every tag set."""
+        return self.effects(tags, effects) @ self.weights.T
 
     def _above(self, bounds: np.ndarray, tag_sets: np.ndarray) -> np.ndarray:
         """For each of the tag sets, the end of its movies whose offset is above the bound."""
@@ -124,51 +132,113 @@ class CatalogueBlock:
 
     def ahead(self, users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """(user_id, movie_id, ahead): how many movies that a user hasn't rated stand before each of the user's liked ones."""
-        chunk = max(1, CHUNK_TERMS // len(self.weights))
-        # Room at the end lets a bisection look beyond the last movie.
-        places = np.append(self.places, np.full(2 * int(np.diff(self.starts).max()), np.inf))
+        chunk = max(1, CHUNK_TERMS // (len(self.tags) + 1))
         for start in range(0, len(users), chunk):
             some = users.slice(start, chunk)
-            terms, user_offsets = self.terms(some.column("tags"), some.column("effects")), some.column("b_u").to_numpy()
+            effects, user_offsets = self.effects(some.column("tags"), some.column("effects")), some.column("b_u").to_numpy()
             liked, owner = some.column("liked").flatten(), pc.list_parent_indices(some.column("liked")).to_numpy()
             movie_ids, scores = (pc.struct_field(liked, name).to_numpy() for name in ("movie_id", "score"))
-            before = -self._rated_before(terms, user_offsets, some.column("rated"), owner, movie_ids, scores)
-            step = min(max(1, COUNTED_TERMS // len(self.weights)), CHUNK_PAIRS)
-            for first in range(0, len(owner), step):
-                own = slice(first, first + step)
-                before[own] += self._before(places, terms[owner[own]], user_offsets[owner[own]], movie_ids[own], scores[own])
+            before = -self._rated_before(effects, user_offsets, some.column("rated"), owner, movie_ids, scores)
+            for first in range(0, len(owner), CHUNK_PLACES):
+                own = slice(first, first + CHUNK_PLACES)
+                before[own] += self._before(effects[owner[own]], user_offsets[owner[own]], movie_ids[own], scores[own])
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (some.column("user_id").to_numpy()[owner], movie_ids, before)], ["user_id", "movie_id", "ahead"])
 
-    def _rated_before(self, terms: np.ndarray, user_offsets: np.ndarray, lists: pa.ListArray, owner: np.ndarray, movie_ids: np.ndarray,
+    def _rated_before(self, effects: np.ndarray, user_offsets: np.ndarray, lists: pa.ListArray, owner: np.ndarray, movie_ids: np.ndarray,
                       scores: np.ndarray) -> np.ndarray:
         """How many movies that the owner has rated stand before each of the given ones."""
         raters, rated = self.rated(lists)
         tag_sets = np.searchsorted(self.starts, rated, side="right") - 1
-        values = np.concatenate([scores, self.offsets[rated] + user_offsets[raters] + terms[raters, tag_sets]])
+        terms = np.zeros(len(rated))
+        for tag in range(len(self.tags)):
+            terms += effects[raters, tag] * self.weights[tag_sets, tag]
+        values = np.concatenate([scores, self.offsets[rated] + user_offsets[raters] + terms])
         users, is_rated = np.concatenate([owner, raters]), np.arange(len(values)) >= len(owner)
         order = np.lexsort((np.concatenate([movie_ids, self.ids[rated]]), -np.round(values, DECIMALS), users))
         reached = np.empty(len(order), np.int64)
         reached[order] = np.cumsum(is_rated[order])
         return reached[:len(owner)] - np.searchsorted(np.sort(raters), owner)
 
-    def _before(self, places: np.ndarray, terms: np.ndarray, user_offsets: np.ndarray, movie_ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """How many movies of the block, rated or not, stand before each of the given ones, which have a row of terms each."""
-        # Scores well above are counted by bisecting all tag sets at once, and only close ones are compared.
-        every = np.arange(terms.shape[1])
-        bounds = np.clip((scores - user_offsets)[:, None] - terms, self.offsets.min() - 1, self.offsets.max() + 1)
-        keys, sizes = every * self.stride - bounds, np.diff(self.starts)
-        steps = 1 << np.arange(int(sizes[0]).bit_length())[::-1]
-        clear, found = keys - SLACK, np.tile(self.starts[:-1], (len(terms), 1))
-        for step in steps:
-            n = np.count_nonzero(sizes >= step)
-            found[:, :n] += (places[found[:, :n] + (step - 1)] < clear[:, :n]) * step
-        row, tag_set = np.nonzero(places[found] <= keys + SLACK)
-        first = found[row, tag_set]
-        n = np.searchsorted(self.places, keys[row, tag_set] + SLACK, side="right") - first
-        movies, row, tag_set = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()), np.repeat(row, n), np.repeat(tag_set, n)
-        near, wanted = np.round(self.offsets[movies] + user_offsets[row] + terms[row, tag_set], DECIMALS), np.round(scores, DECIMALS)[row]
-        before = (near > wanted) | ((near == wanted) & (self.ids[movies] < movie_ids[row]))
-        return found.sum(axis=1) - self.starts[:-1].sum() + np.bincount(row[before], minlength=len(terms))
+    def _before(self, effects: np.ndarray, user_offsets: np.ndarray, movie_ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """How many movies of the block, rated or not, stand before each of the given ones, which have a row of tag effects each."""
+        # A few tag sets at a time are compared with all of the given movies, so that the numbers stay in the processor's cache.
+        # Movies with an offset from the lower bound on are counted, and those that are close to it are compared after rounding.
+        inputs = np.vstack([-effects.T, scores - user_offsets - SLACK])
+        before = np.zeros(len(scores), np.int64)
+        for first in range(0, len(self.weights), SETS_AT_ONCE):
+            weights = self.weights[first:first + SETS_AT_ONCE]
+            bounds = np.column_stack([weights, np.ones(len(weights))]) @ inputs
+            n_large = int(np.count_nonzero(np.diff(self.starts[first:first + len(bounds) + 1]) > SMALL_SET))
+            close = [self._count_large(first + k, bounds[k], before) for k in range(n_large)]
+            if n_large < len(bounds):
+                close.append(self._count_small(first + n_large, bounds[n_large:], before))
+            before -= self._behind(*(np.concatenate(part) for part in zip(*close)), user_offsets, movie_ids, scores)
+        return before
+
+    def _behind(self, first: np.ndarray, n: np.ndarray, item: np.ndarray, bound: np.ndarray, user_offsets: np.ndarray, movie_ids: np.ndarray,
+                scores: np.ndarray) -> np.ndarray:
+        """How many movies in runs close to a bound stand behind the given ones, or are these."""
+        mixed = self.offsets[first] != self.offsets[first + n - 1]
+        if mixed.any():  # runs of one movie each
+            times = np.where(mixed, n, 1)
+            step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            first, n, item, bound = np.repeat(first, times) + step, np.repeat(np.where(mixed, 1, n), times), np.repeat(item, times), np.repeat(bound, times)
+        terms = scores[item] - user_offsets[item] - SLACK - bound
+        found, wanted = np.round(self.offsets[first] + user_offsets[item] + terms, DECIMALS), np.round(scores[item], DECIMALS)
+        # Of equal scores, those with lower ids come first, and they stand in order of id.
+        low, high = first + np.where(found > wanted, n, 0), first + np.where(found < wanted, 0, n)
+        while (still := low < high).any():
+            middle = np.where(still, (low + high) // 2, first)
+            less = self.ids[middle] < movie_ids[item]
+            low, high = np.where(still & less, middle + 1, low), np.where(still & ~less, middle, high)
+        return np.bincount(item, first + n - low, len(scores)).astype(np.int64)
+
+    def _count_small(self, first: int, bounds: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Add to ``before`` the movies of small tag sets from their bounds on.
+
+        Returns runs of movies close to a bound: the first, their number, and the bound's column and value.
+        """
+        starts = self.starts[first:first + len(bounds) + 1]
+        ranks = [starts[:-1][np.diff(starts) > rank] + rank for rank in range(int(np.diff(starts).max(initial=0)))]
+        near, clear, upper = np.zeros(len(before), np.uint8), np.zeros(len(before), np.uint8), bounds + 2 * SLACK
+        for places in ranks:
+            offsets = self.offsets[places][:, None]
+            near += (bounds[:len(places)] <= offsets).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            clear += (upper[:len(places)] < offsets).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        before += near
+        columns = np.flatnonzero(near != clear)
+        close = []
+        for places in ranks:
+            offsets, low = self.offsets[places][:, None], bounds[:len(places), columns]
+            row, column = np.nonzero((low <= offsets) & (low + 2 * SLACK >= offsets))
+            close.append((places[row], np.ones(len(row), np.int64), columns[column], low[row, column]))
+        return tuple(np.concatenate(part) for part in zip(*close))
+
+    def _count_large(self, tag_set: int, low: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The same for one tag set with many movies."""
+        rising, lowest, scale, cells = self._cells[tag_set]
+        # The cell of a bound tells about how many offsets are lower. Few bounds have several more of them in their cell.
+        at = cells[np.clip((low - lowest) * scale, 0, len(cells) - 1).astype(np.int64)].astype(np.int64)
+        at += rising[at] < low
+        more = np.flatnonzero(rising[at] < low)
+        at[more] = np.searchsorted(rising, low[more])
+        before += len(rising) - 1 - at
+        close = np.flatnonzero(rising[at] <= low + 2 * SLACK)
+        n = np.searchsorted(rising, low[close] + 2 * SLACK, side="right") - at[close]
+        return self.starts[tag_set + 1] - at[close] - n, n, close, low[close]
+
+    @cached_property
+    def _cells(self) -> list[tuple[np.ndarray, float, float, np.ndarray]]:
+        """For each large tag set its rising offsets and an end, and how many are below each of many evenly spaced values."""
+        out = []
+        for first, end in zip(self.starts, self.starts[1:]):
+            if end - first <= SMALL_SET:
+                break
+            rising, n_cells = self.offsets[first:end][::-1], CELLS * (end - first)
+            width = max(rising[-1] - rising[0], 1e-3) / n_cells
+            edges = rising[0] + width * np.arange(n_cells + 2) - SLACK - 4 * np.spacing(np.abs(rising).max())
+            out.append((np.append(rising, np.inf), rising[0], 1 / width, np.searchsorted(rising, edges).astype(np.int32)))
+        return out
 
     def best(self, users: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         """(user_id, rank, movie_id, prediction): the k best movies that each of the users hasn't rated."""

@@ -1,6 +1,8 @@
 """Recommendations equal those found by scoring every movie for every user."""
 
 import random
+import tracemalloc
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -80,3 +82,30 @@ def test_places_are_counted_for_many_users_at_once():
     asked = users.append_column("liked", pa.array(liked, pa.list_(pa.struct([("movie_id", pa.int64()), ("score", pa.float64())]))))
     counted = [found.column("ahead").to_pylist() for found in block.ahead(asked)]
     assert counted == [[at for own in places for at in own]]
+
+
+def test_places_in_many_tag_sets_need_little_memory():
+    """Users are compared with a few tag sets at a time, not with all at once."""
+    draw = np.random.default_rng(3)
+    tags = [list(some) for size in range(6) for some in combinations("ABCDEFGHIJKLMNOP", size)]
+    tags += [tags[k] for k in draw.integers(0, 40, 2000)]
+    movies = pd.DataFrame({"movie_id": range(len(tags)), "offset": draw.integers(2, 10, len(tags)) / 2, "tags": tags})
+    block, users = CatalogueBlock.of(movies), []
+    effects, offsets = draw.normal(0, 1, (600, 16)) * (draw.random((600, 16)) < 0.3), draw.normal(0, 1, 600)
+    weights = np.array([[tag in some for tag in "ABCDEFGHIJKLMNOP"] for some in tags]) / np.maximum([len(some) for some in tags], 1)[:, None]
+    want = []
+    for user, (own, b_u) in enumerate(zip(effects, offsets)):
+        scores, liked = np.round(movies["offset"].to_numpy() + b_u + weights @ own, 9), int(draw.integers(len(tags)))
+        want.append(int((scores > scores[liked]).sum() + (scores[:liked] == scores[liked]).sum()))
+        users.append({"user_id": user, "b_u": b_u, "tags": list("ABCDEFGHIJKLMNOP"), "effects": own.tolist(), "rated": [],
+                      "liked": [{"movie_id": liked, "score": movies["offset"][liked] + b_u + weights[liked] @ own}]})
+    liked_type = pa.list_(pa.struct([("movie_id", pa.int64()), ("score", pa.float64())]))
+    schema = pa.schema([("user_id", pa.int64()), ("b_u", pa.float64()), ("tags", pa.list_(pa.string())), ("effects", pa.list_(pa.float64())),
+                        ("rated", pa.list_(pa.int64())), ("liked", liked_type)])
+    batch = pa.RecordBatch.from_pylist(users, schema)
+    tracemalloc.start()
+    found = [place for part in block.ahead(batch) for place in part.column("ahead").to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == want
+    assert peak < 8e6  # every user's terms for all 6885 tag sets take 33 MB
