@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratingkit.models import bias
 from ratingkit.models import evaluation as ev
+from ratingkit.operators import results
 from ratingkit.operators.merge import rerating_noise
 from ratingkit.operators.results import record_predictions, recorded_predictions, recorded_scores
 
@@ -121,6 +122,15 @@ def test_recorded_predictions_are_replaced(spark, frames, tmp_path):
     assert scores["item effect"] == pytest.approx(math.sqrt(sum((r - 1) ** 2 for *_, r in TEST) / len(TEST)))
 
 
+def test_recorded_predictions_are_sorted_in_bounded_tasks(spark, tmp_path, monkeypatch):
+    """Tasks that write predictions get a bounded number of them, however large the files are that they come from."""
+    monkeypatch.setattr(results, "TASK_PREDICTIONS", 10)
+    rows = [("a", event, 3.0, 2.5) for event in range(50)]
+    predicted = spark.createDataFrame(rows, "method string, event_id long, rating double, prediction double").coalesce(1)
+    assert sorted(map(tuple, record_predictions(predicted, str(tmp_path)).collect())) == rows
+    assert len(list(tmp_path.glob("predictions/*/*/*.parquet"))) > 2
+
+
 def test_noise_of_ratings_given_again(spark):
     day = lambda n: f"2009-01-0{n} 00:00:00"
     rows = [(1, 1, 3.0, day(1)), (1, 1, 3.0, day(1)), (1, 1, 5.0, day(2)), (1, 2, 4.0, day(1)), (2, 1, 2.0, day(1)), (2, 1, 2.0, day(3)), (2, 1, 5.0, None)]
